@@ -1,11 +1,12 @@
 """Exact ordinals within groups that stay balanced when one group is huge.
 
 ``row_number()`` over ``partitionBy(key)`` puts a whole group into one task.
-When one study holds a large share of all runs that task becomes the job's
-tail. :func:`ordinal_within` splits each group into ranges of its numeric
-order column, counts rows per range (a small aggregate), turns the counts
-into offsets with a window over the counts only, and numbers rows within
-each range. The result equals ``row_number() - 1`` over the whole group.
+When one study or table holds a large share of all rows that task becomes
+the job's tail. The functions here split each group into sub-ranges of its
+order (a numeric range, or a prefix of a text key), count rows per sub-range
+(a small aggregate), turn the counts into offsets with a window over the
+counts only, and number rows within each sub-range. The result equals
+``row_number() - 1`` over the whole group.
 """
 
 from __future__ import annotations
@@ -15,6 +16,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+def _ordinal_by_bucket(df: DataFrame, keys: list[str], bucket: Column, order: list[Column | str],
+                       out: str) -> DataFrame:
+    """Number rows by ``order`` within ``keys`` where ``bucket`` is monotone in ``order``."""
+    b = "__bucket"
+    with_bucket = df.withColumn(b, bucket)
+    counts = with_bucket.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"))
+    frame = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    if keys:
+        frame = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, b, F.coalesce(F.sum("__n").over(frame), F.lit(0)).alias("__offset"))
+    numbered = with_bucket.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(*keys, b).orderBy(*order)) - 1)
+    return (numbered.join(offsets, on=[*keys, b], how="inner")
+            .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
+            .drop(b, "__local", "__offset"))
+
+
 def ordinal_within(df: DataFrame, keys: list[str], order: str, tiebreak: list[str], out: str,
                    range_width: int = 65536) -> DataFrame:
     """Add ``out``: 0-based position of each row in its ``keys`` group.
@@ -22,20 +40,24 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, tiebreak: list[st
     Rows are ordered by the numeric column ``order`` and then ``tiebreak``.
     ``range_width`` is the span of ``order`` values numbered in one task.
     """
-    bucket = "__range"
-    with_bucket = df.withColumn(bucket, F.floor(F.col(order) / F.lit(range_width)))
-    counts = with_bucket.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    offsets = counts.select(
-        *keys, bucket,
-        F.coalesce(F.sum("__n").over(
-            Window.partitionBy(*keys).orderBy(bucket)
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    numbered = with_bucket.withColumn(
-        "__local",
-        F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(order, *tiebreak)) - 1)
-    return (numbered.join(offsets, on=[*keys, bucket], how="inner")
-            .withColumn(out, (F.col("__offset") + F.col("__local")).cast("int"))
-            .drop(bucket, "__local", "__offset"))
+    out_df = _ordinal_by_bucket(df, keys, F.floor(F.col(order) / F.lit(range_width)),
+                                [order, *tiebreak], out)
+    return out_df.withColumn(out, F.col(out).cast("int"))
+
+
+def ordinal_by_text(df: DataFrame, keys: list[str], order: list[str], out: str,
+                    prefix_chars: int = 6) -> DataFrame:
+    """Add ``out``: 0-based position by the text columns ``order`` within ``keys``.
+
+    Sub-ranges are the leading order columns plus the first
+    ``prefix_chars`` characters of the last one; a prefix sorts like the
+    full text, so per-sub-range numbering plus per-sub-range offsets gives
+    the exact rank. With no ``keys`` the ordinal is global; only the
+    per-sub-range counts meet in one task.
+    """
+    bucket = F.struct(*[F.col(c) for c in order[:-1]],
+                      F.substring(F.col(order[-1]), 1, prefix_chars).alias("__prefix"))
+    return _ordinal_by_bucket(df, keys, bucket, order, out)
 
 
 def stable_hash(*cols: Column | str) -> Column:
