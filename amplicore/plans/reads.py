@@ -1 +1,208 @@
-"""placeholder"""
+"""Read-processing jobs: land, route, trim, filter, screen and count reads.
+
+:class:`ReadProcessing` is the lazy plan over one data folder; the functions
+below it are the individual jobs taking ``(spark, data_dir)``. With the
+session setting ``amplicore.output.dir`` set, jobs that write files (cleaned
+reads, statistics, quarantine, FASTQ exports) write them there.
+"""
+
+from __future__ import annotations
+
+import os
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amplicore.operators import reads as rd
+from amplicore.operators.sheets import write_named_files
+from amplicore.session import output_dir
+from amplicore.sources import reads as src
+from amplicore.sources.runs import fastq_manifest, read_run_reports
+from amplicore.sources.tables import read_table
+
+K = 31
+MIN_HOST_FRACTION = 0.5
+MIN_LENGTH = 45
+
+
+class ReadProcessing:
+    """Reads of one data folder and every cleaning stage, as lazy DataFrames."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, raw: DataFrame | None = None):
+        self.spark = spark
+        self.data_dir = data_dir
+        self._raw = raw
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return self._raw if self._raw is not None else self.table("fastq_reads")
+
+    @cached_property
+    def runs(self) -> DataFrame:
+        return read_run_reports(self.table("run_reports"))
+
+    @cached_property
+    def contigs(self) -> DataFrame:
+        return self.table("host_contigs")
+
+    @cached_property
+    def reads(self) -> DataFrame:
+        return src.read_fastq(self.raw)
+
+    @cached_property
+    def routes(self) -> DataFrame:
+        return rd.route_runs(self.raw, self.runs)
+
+    @cached_property
+    def trimmed(self) -> DataFrame:
+        return rd.trim_poly_g(self.reads, self.runs)
+
+    @cached_property
+    def filtered(self) -> DataFrame:
+        return rd.filter_reads(self.trimmed, MIN_LENGTH)
+
+    @cached_property
+    def screened(self) -> DataFrame:
+        return rd.screen_host(self.filtered, self.contigs, K, MIN_HOST_FRACTION)
+
+    def non_human_reads(self, filtered: DataFrame, screened: DataFrame) -> DataFrame:
+        """Screen survivors with the sequences and qualities of the filtered reads."""
+        return filtered.join(screened.select(*rd.READ_KEY), rd.READ_KEY, "left_semi")
+
+    def staged(self, filtered: DataFrame, non_human: DataFrame) -> DataFrame:
+        cols = ["run_accession", "mate", "seq", "qual"]
+        return (self.reads.select(*cols, F.lit("raw").alias("stage"))
+                .unionByName(filtered.select(*cols, F.lit("post_qc").alias("stage")))
+                .unionByName(non_human.select(*cols, F.lit("non_human").alias("stage"))))
+
+    @cached_property
+    def stats(self) -> DataFrame:
+        return rd.read_stats(self.staged(self.filtered, self.non_human_reads(self.filtered, self.screened)))
+
+    # -- routed processing ------------------------------------------------
+    @cached_property
+    def routed_filtered(self) -> DataFrame:
+        runs = self.routes.where(F.col("route") != "skip").select("run_accession")
+        return rd.filter_reads(rd.trim_poly_g(self.reads.join(runs, "run_accession", "left_semi"), self.runs),
+                               MIN_LENGTH)
+
+    @cached_property
+    def routed_screened(self) -> DataFrame:
+        runs = self.routes.where(F.col("route") == "deplete").select("run_accession")
+        kept = rd.screen_host(self.routed_filtered.join(runs, "run_accession", "left_semi"),
+                              self.contigs, K, MIN_HOST_FRACTION)
+        return self.non_human_reads(self.routed_filtered, kept)
+
+    @cached_property
+    def routed_stats(self) -> DataFrame:
+        return rd.read_stats(self.staged(self.routed_filtered, self.routed_screened))
+
+    def processed(self) -> DataFrame:
+        ran = self.routes.select(
+            "run_accession", "route",
+            (F.col("route") != "skip").alias("post_qc_ran"), (F.col("route") == "deplete").alias("non_human_ran"))
+        counts = rd.survival(rd.stage_counts(self.routed_stats), ran.drop("route"))
+        return ran.select("run_accession", "route").join(counts, "run_accession").select(
+            "run_accession", "route", "raw_reads", "post_qc_reads", "non_human_reads",
+            "frac_non_human_from_raw", "frac_non_human_from_qc")
+
+    def write_outputs(self, out_dir: str, result: DataFrame) -> None:
+        """Cleaned reads per run, stage and mate; statistics; quarantine; prep counts."""
+        cleaned = (self.routed_filtered.withColumn("stage", F.lit("post_qc"))
+                   .unionByName(self.routed_screened.withColumn("stage", F.lit("non_human")),
+                                allowMissingColumns=True))
+        (cleaned.repartition("stage", "run_accession", "mate").write.mode("overwrite")
+         .partitionBy("stage", "run_accession", "mate").parquet(os.path.join(out_dir, "cleaned_reads")))
+        self.routed_stats.write.mode("overwrite").parquet(os.path.join(out_dir, "read_stats"))
+        src.quarantine(self.raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        prep = self.runs.select("run_prefix", "study_accession", "sample_accession")
+        rd.attach_read_counts(prep, result.drop("route")).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "prep_read_counts"))
+
+
+def _job(spark: SparkSession, data_dir: str) -> ReadProcessing:
+    return ReadProcessing(spark, data_dir)
+
+
+def read_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed records; with an output folder, reads and quarantine are stored."""
+    job = _job(spark, data_dir)
+    target = output_dir(spark)
+    if target:
+        job.reads.write.mode("overwrite").partitionBy("run_accession").parquet(os.path.join(target, "reads"))
+        src.quarantine(job.raw).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    return job.reads.select("run_accession", "mate", "record_no", "read_id", "seq", "qual")
+
+
+def file_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return src.file_stages(read_table(spark, data_dir, "fastq_reads"))
+
+
+def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = read_run_reports(read_table(spark, data_dir, "run_reports"))
+    return rd.pending_downloads(fastq_manifest(runs), read_table(spark, data_dir, "fastq_reads"))
+
+
+def drop_failed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs = read_run_reports(read_table(spark, data_dir, "run_reports")).where(F.col("fastq_ftp").isNotNull())
+    pending = rd.pending_downloads(fastq_manifest(runs), read_table(spark, data_dir, "fastq_reads"))
+    return rd.drop_failed_samples(runs, pending).select("run_accession", "study_accession", "sample_accession")
+
+
+def route_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir).routes
+
+
+def trim_poly_g(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir).trimmed.select("run_accession", "mate", "record_no", "seq", "qual", "trimmed")
+
+
+def filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir).filtered.select("run_accession", "mate", "record_no", "seq", "qual")
+
+
+def screen_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir).screened
+
+
+def keep_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rd.keep_unmapped(src.parse_sam(read_table(spark, data_dir, "sam_records")))
+
+
+def read_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _job(spark, data_dir).stats
+
+
+def read_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    job = _job(spark, data_dir)
+    ran = job.reads.select("run_accession").distinct().select(
+        "run_accession", F.lit(True).alias("post_qc_ran"), F.lit(True).alias("non_human_ran"))
+    return rd.survival(rd.stage_counts(job.stats), ran)
+
+
+def process_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routed cleaning and read survival per run; outputs stored with an output folder."""
+    job = _job(spark, data_dir)
+    result = job.processed()
+    target = output_dir(spark)
+    if target:
+        job.write_outputs(os.path.join(target, "reads"), result)
+    return result
+
+
+def write_fastq_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record counts of the cleaned FASTQ files; with an output folder they are written, gzipped."""
+    job = _job(spark, data_dir)
+    non_human = job.non_human_reads(job.filtered, job.screened)
+    lines = rd.fastq_lines(job.filtered, "post_qc").unionByName(rd.fastq_lines(non_human, "non_human"))
+    target = output_dir(spark)
+    if target:
+        write_named_files(lines, os.path.join(target, "fastq"), compression="gzip")
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_records"))
+    c = F.col("file_name")
+    return counts.select("file_name", src.file_run(c).alias("run_accession"), src.file_stage(c).alias("stage"),
+                         src.file_mate(c).alias("mate"), "n_records")
