@@ -1 +1,130 @@
-"""placeholder"""
+"""Bibliometric jobs over a roster and saved pages.
+
+Each job takes ``(spark, data_dir)`` and reads ``roster`` and
+``web_pages``. With the session setting ``amplicore.output.dir`` set,
+:func:`faculty_report` also writes the author table as a TSV file.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amplicore.operators import biblio as bib
+from amplicore.operators.sheets import tsv_cell, write_named_files
+from amplicore.session import output_dir
+from amplicore.sources.tables import read_table
+
+#: Email domains that identify the institution's authors.
+DOMAINS = ["example.edu"]
+PATENT_YEARS = list(range(2016, 2022))
+PATENT_SEARCH_URL = "https://patents.example.test/"
+
+
+def _pages(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "web_pages")
+
+
+def _names(spark, data_dir) -> DataFrame:
+    return bib.read_roster(read_table(spark, data_dir, "roster"))
+
+
+def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _names(spark, data_dir)
+
+
+def request_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.request_grid(_names(spark, data_dir), PATENT_YEARS, PATENT_SEARCH_URL)
+
+
+def extract_author_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.extract_author_cards(_pages(spark, data_dir)).drop("url")
+
+
+def match_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    cards = bib.extract_author_cards(_pages(spark, data_dir))
+    return bib.match_authors(_names(spark, data_dir), cards, DOMAINS)
+
+
+def extract_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return bib.extract_profiles(pages, bib.extract_author_cards(pages)).drop("url")
+
+
+def cites_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.cites_per_year(_pages(spark, data_dir))
+
+
+def coauthor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.coauthor_edges(_pages(spark, data_dir))
+
+
+def profile_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.profile_publications(_pages(spark, data_dir))
+
+
+def search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.search_results(_pages(spark, data_dir))
+
+
+def publication_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.extract_publication_details(_pages(spark, data_dir))
+
+
+def merge_bibtex(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    return bib.merge_bibtex(bib.search_results(pages), bib.bibtex_entries(pages))
+
+
+def citation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.citation_edges(bib.search_results(_pages(spark, data_dir)))
+
+
+def next_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.next_pages(_pages(spark, data_dir))
+
+
+def citation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    pages = _pages(spark, data_dir)
+    profiles = bib.extract_profiles(pages, bib.extract_author_cards(pages))
+    return bib.citation_totals(profiles, bib.cites_per_year(pages))
+
+
+def _publication_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    pages = _pages(spark, data_dir)
+    cards = bib.extract_author_cards(pages)
+    matched = bib.match_authors(_names(spark, data_dir), cards, DOMAINS)
+    table = bib.publication_table(matched, bib.extract_profiles(pages, cards),
+                                  bib.profile_publications(pages), bib.cites_per_year(pages))
+    return matched, table
+
+
+def publication_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publication_table(spark, data_dir)[1]
+
+
+def patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bib.patent_counts(_pages(spark, data_dir))
+
+
+REPORT_COLUMNS = ["name", "author_id", "affiliation", "email", "interests", "url", "n_publications",
+                  "total_citations", "cites_by_year"]
+
+
+def faculty_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citation table of the roster; with an output folder, written as a TSV file."""
+    matched, table = _publication_table(spark, data_dir)
+    report = matched.select("name", "author_id").join(table, "author_id").select(*REPORT_COLUMNS)
+    target = output_dir(spark)
+    if target:
+        years = F.array_join(F.transform(F.map_entries("cites_by_year"),
+                                         lambda e: F.concat_ws(":", e["key"], e["value"])), ";")
+        cells = [tsv_cell(F.col(c)) for c in REPORT_COLUMNS[:-1]] + [tsv_cell(years)]
+        lines = report.select(F.lit("faculty_report.tsv").alias("file_name"), F.col("name").alias("line_ord"),
+                              F.concat_ws("\t", *cells).alias("line"))
+        header = spark.createDataFrame([("faculty_report.tsv", "", "\t".join(REPORT_COLUMNS))],
+                                       "file_name string, line_ord string, line string")
+        write_named_files(lines.unionByName(header), os.path.join(target, "reports"))
+    return report
