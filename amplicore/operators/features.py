@@ -156,20 +156,23 @@ def fasta_lines(catalogue: DataFrame) -> DataFrame:
                             .alias("line"))
 
 
-def feature_index(traced: DataFrame) -> DataFrame:
-    """``(table_id, feature_id, idx)``: traced features numbered from 0 in byte order."""
-    features = traced.select("table_id", "feature_id").distinct()
-    return ordinal_by_text(features, ["table_id"], ["feature_id"], "idx").withColumn(
+def feature_index(features: DataFrame) -> DataFrame:
+    """``(table_id, feature_id, idx)``: features numbered from 0 in byte order per table."""
+    distinct = features.select("table_id", "feature_id").distinct()
+    return ordinal_by_text(distinct, ["table_id"], ["feature_id"], "idx").withColumn(
         "idx", F.col("idx").cast("int"))
 
 
-def align_experiment(traced: DataFrame, metadata: DataFrame, field: str = "diet_composition") -> DataFrame:
+def align_experiment(traced: DataFrame, metadata: DataFrame, features: DataFrame,
+                     field: str = "diet_composition") -> DataFrame:
     """Labelled sparse count vectors of host samples over each table's traced features.
 
-    ``size`` is the table's index length; ``indices`` ascend; ``values`` are
-    raw counts. Labelled host samples without cells get empty vectors.
+    ``features`` holds every traced ``(table_id, feature_id)``, including
+    features with no host cell. ``size`` is the table's index length;
+    ``indices`` ascend; ``values`` are raw counts. Labelled host samples
+    without cells get empty vectors.
     """
-    index = feature_index(traced)
+    index = feature_index(features)
     sizes = index.groupBy("table_id").agg(F.count(F.lit(1)).cast("int").alias("size"))
     labelled = (metadata.where(~is_source(F.col("sample_source")) & F.col(field).isNotNull())
                 .select("table_id", F.col("sample_name").alias("sample_id"), F.col(field).alias("label"))

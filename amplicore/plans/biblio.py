@@ -128,3 +128,24 @@ def faculty_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "file_name string, line_ord string, line string")
         write_named_files(lines.unionByName(header), os.path.join(target, "reports"))
     return report
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the input tables stating what the jobs above return; the
+# tests compare each job with its statement.
+
+ROSTER_NAMES_SQL = """SELECT name, min(line_no) AS first_line
+FROM (SELECT regexp_replace(full_name, '^[ ,]+|[ ,]+$', '', 'g') AS name, line_no FROM roster)
+WHERE name <> '' GROUP BY 1"""
+
+PATENT_COUNTS_SQL = """WITH latest AS (
+  SELECT url, arg_max(html, fetched_at) AS html FROM web_pages
+  WHERE regexp_matches(url, '^[a-zA-Z]+://patents\\.') GROUP BY url),
+per_page AS (
+  SELECT replace(regexp_extract(url, '[?&]inventor=([^&#]*)', 1), '+', ' ') AS name,
+         CAST(regexp_extract(url, 'before=priority:([0-9]{4})', 1) AS INTEGER) AS year,
+         len(list_filter(regexp_split_to_array(html, '[;,<>/"'' \n]'), lambda t: ends_with(t, 'NCDId'))) - 4 AS n
+  FROM latest)
+SELECT name, year, sum(n) AS n FROM per_page GROUP BY ALL
+UNION ALL
+SELECT NULL AS name, year, sum(n) AS n FROM per_page GROUP BY year"""

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from amplicore.operators import features as feat
 from amplicore.operators.sheets import tsv_cell, write_named_files
+from amplicore.plans.sql_fragments import (
+    CELLS_CTE, METADATA_CTE, SOURCES_CTE, TRACED_CTE, bool_sql, number_sql)
 from amplicore.session import output_dir
 from amplicore.sources import documents as docs_src
 from amplicore.sources.features import (
@@ -198,10 +200,94 @@ def sequence_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def traced_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of each table that is non-zero in one of its food samples."""
+    return feat.traced_features(cells(spark, data_dir), source_samples(metadata(spark, data_dir)))
+
+
 def align_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.align_experiment(traced(spark, data_dir), metadata(spark, data_dir))
+    return feat.align_experiment(traced(spark, data_dir), metadata(spark, data_dir),
+                                 traced_feature_set(spark, data_dir))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = align_experiment(spark, data_dir)
     return feat.stratified_folds(samples, k=10, repeats=10, seed=13)
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the input tables stating what the jobs above return; the
+# tests compare each job with its statement.
+
+FEATURE_CELLS_SQL = f"WITH {CELLS_CTE} SELECT table_id, feature_id, sample_id, value FROM cells"
+
+PRESENCE_ABSENCE_SQL = f"WITH {CELLS_CTE} SELECT table_id, feature_id, sample_id, 1.0 AS value FROM cells"
+
+SAMPLE_METADATA_SQL = f"""WITH {METADATA_CTE}
+SELECT table_id, sample_name, sample_source, diet_composition, t1d,
+  {bool_sql('t1d')} AS t1d_bool, {bool_sql('antibiotics')} AS antibiotics_bool,
+  {number_sql('age')} AS age_num, {number_sql('body_mass')} AS body_mass_num
+FROM md"""
+
+FEED_SAMPLES_SQL = f"""WITH {METADATA_CTE}
+SELECT table_id, sample_name, description FROM md WHERE regexp_matches(description, 'feces')"""
+
+NON_FOOD_CELLS_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE}, {SOURCES_CTE}
+SELECT c.table_id, c.feature_id, c.sample_id, c.value FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.table_id = c.table_id AND s.sample_id = c.sample_id)"""
+
+TRACED_CELLS_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE}, {SOURCES_CTE}, {TRACED_CTE}
+SELECT table_id, sample_id, feature_id, value FROM traced"""
+
+LABELLED_CELLS_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE}, {SOURCES_CTE}, {TRACED_CTE}
+SELECT t.table_id, t.sample_id, m.diet_composition AS label, t.feature_id, t.value
+FROM traced t LEFT JOIN md m ON m.table_id = t.table_id AND m.sample_name = t.sample_id"""
+
+ZERO_FILLED_MATRIX_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE},
+samples AS (SELECT table_id, sample_id FROM cells UNION SELECT table_id, sample_name FROM md),
+features AS (SELECT DISTINCT table_id, feature_id FROM cells)
+SELECT s.table_id, s.sample_id, f.feature_id, coalesce(c.value, 0.0) AS value
+FROM samples s JOIN features f USING (table_id)
+LEFT JOIN cells c ON c.table_id = s.table_id AND c.sample_id = s.sample_id AND c.feature_id = f.feature_id"""
+
+MIN_COUNT_CELLS_SQL = f"""WITH {CELLS_CTE},
+deep AS (SELECT table_id, sample_id FROM cells GROUP BY ALL HAVING sum(value) >= 1000),
+kept AS (SELECT c.* FROM cells c JOIN deep USING (table_id, sample_id)),
+common AS (SELECT table_id, feature_id FROM kept GROUP BY ALL HAVING count(DISTINCT sample_id) >= 2)
+SELECT k.table_id, k.feature_id, k.sample_id, k.value FROM kept k JOIN common USING (table_id, feature_id)"""
+
+SUBJECTS_PER_DIET_SQL = f"""WITH {METADATA_CTE}
+SELECT table_id, diet_composition, count(host_subject_id) AS n FROM md
+WHERE diet_composition IS NOT NULL GROUP BY ALL"""
+
+REKEYED_CELLS_SQL = f"""WITH {CELLS_CTE},
+ids AS (SELECT DISTINCT table_id, sample_id,
+          substr(CASE WHEN strpos(sample_id, '.') > 0 THEN substr(sample_id, strpos(sample_id, '.') + 1)
+                      ELSE sample_id END, 1, 6) AS new_id FROM cells),
+winners AS (SELECT table_id, new_id, min(sample_id) AS sample_id FROM ids GROUP BY ALL)
+SELECT c.table_id, c.sample_id, w.new_id, c.feature_id, c.value FROM cells c JOIN winners w USING (table_id, sample_id)"""
+
+TABLE_SIZES_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE},
+samples AS (SELECT table_id, sample_id FROM cells UNION SELECT table_id, sample_name FROM md)
+SELECT s.table_id,
+  (SELECT count(DISTINCT feature_id) FROM cells c WHERE c.table_id = s.table_id) AS n_features,
+  count(*) AS n_samples,
+  (SELECT count(*) FROM cells c WHERE c.table_id = s.table_id) AS n_cells
+FROM samples s GROUP BY s.table_id"""
+
+SEQUENCE_CATALOGUE_SQL = f"""WITH {CELLS_CTE},
+seqs AS (SELECT feature_id AS seq_id, min(table_id) AS first_table FROM cells GROUP BY 1)
+SELECT seq_id, seq_id AS seq, first_table, row_number() OVER (ORDER BY first_table, seq_id) AS ordinal FROM seqs"""
+
+LABELLED_VECTORS_SQL = f"""WITH {CELLS_CTE}, {METADATA_CTE}, {SOURCES_CTE}, {TRACED_CTE},
+idx AS (SELECT table_id, feature_id, (row_number() OVER (PARTITION BY table_id ORDER BY feature_id) - 1)::INT AS i
+        FROM traced_features),
+sizes AS (SELECT table_id, count(*)::INT AS size FROM idx GROUP BY 1),
+labelled AS (SELECT DISTINCT table_id, sample_name AS sample_id, diet_composition AS label FROM md
+             WHERE coalesce(sample_source = 'food', false) = false AND diet_composition IS NOT NULL),
+entries AS (SELECT t.table_id, t.sample_id, list(idx.i ORDER BY idx.i) AS indices,
+                   list(t.value ORDER BY idx.i) AS "values"
+            FROM traced t JOIN idx USING (table_id, feature_id) GROUP BY ALL)
+SELECT l.table_id, l.sample_id, l.label, s.size, coalesce(e.indices, []::INT[]) AS indices,
+       coalesce(e."values", []::DOUBLE[]) AS "values"
+FROM labelled l JOIN sizes s USING (table_id) LEFT JOIN entries e USING (table_id, sample_id)"""

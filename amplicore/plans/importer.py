@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from amplicore.operators import importer as imp
 from amplicore.operators import validation as val
 from amplicore.operators.sheets import sheet_lines, write_named_files
+from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
 from amplicore.session import checkpoint_dir
 from amplicore.sources import documents as docs_src
 from amplicore.sources.lookup import load_type_lookup
@@ -478,3 +479,55 @@ def write_prep_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastq_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fastq_manifest(_runs(spark, data_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the input tables stating what the jobs above return; the
+# tests compare each job with its statement.
+
+CANONICAL_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT run_accession, study_accession, report_line AS row_ord, secondary_sample_accession AS sample_accession,
+  experiment_accession, instrument_platform AS platform, instrument_model, library_strategy, library_source,
+  library_layout, library_name, scientific_name, fastq_ftp, run_accession AS run_prefix, 'TRUE' AS ebi_import
+FROM runs"""
+
+ILLUMINA_WGS_AMPLICON_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT run_accession, study_accession, report_line AS row_ord FROM runs
+WHERE lower(instrument_platform) IN ('illumina') AND lower(library_strategy) IN ('wgs', 'amplicon')"""
+
+FIRST_FIVE_RUNS_SQL = f"""WITH {RUNS_CTE}
+SELECT study_accession, run_accession, rank FROM (
+  SELECT study_accession, run_accession,
+         row_number() OVER (PARTITION BY study_accession ORDER BY report_line, run_accession)::INT AS rank
+  FROM runs) WHERE rank <= 5"""
+
+FIRST_RUN_PER_SAMPLE_SQL = f"""WITH {RUNS_CTE}
+SELECT study_accession, secondary_sample_accession AS sample_accession, run_accession, library_name,
+       instrument_platform, library_strategy
+FROM (SELECT *, row_number() OVER (PARTITION BY study_accession, secondary_sample_accession
+                                   ORDER BY report_line, run_accession) AS rn FROM runs)
+WHERE rn = 1"""
+
+SAMPLE_NAMES_SQL = f"""WITH {RUNS_CTE},
+per_study AS (SELECT study_accession, count(*) AS n_runs, count(DISTINCT secondary_sample_accession) AS n_samples,
+                     count(DISTINCT library_name) AS n_libraries FROM runs GROUP BY 1)
+SELECT run_accession, study_accession,
+  CASE WHEN n_runs > 1 AND n_samples = 1 AND n_libraries > 1 AND library_name IS NOT NULL
+         THEN replace({scrub_sql('library_name')}, '_', '.')
+       WHEN n_runs > 1 AND n_samples = 1 THEN secondary_sample_accession || '.' || run_accession
+       ELSE secondary_sample_accession END AS sample_name
+FROM runs JOIN per_study USING (study_accession)"""
+
+DOWNLOAD_MANIFEST_SQL = f"""WITH {RUNS_CTE},
+pieces AS (SELECT run_accession, list_filter(string_split(fastq_ftp, ';'), lambda p: p <> '') AS lst
+           FROM runs WHERE fastq_ftp IS NOT NULL),
+items AS (SELECT run_accession, unnest(lst) AS piece, unnest(range(len(lst)))::INT AS pos FROM pieces)
+SELECT run_accession, pos, 'ftp://' || piece AS uri, regexp_extract(piece, '[^/]*$') AS base_name FROM items"""
+
+TYPE_LOOKUP_SQL = """SELECT sample_type, simple_sample_type, empo_1, empo_2, empo_3 FROM (
+  SELECT regexp_replace(sample_type, '\r$', '') AS sample_type,
+         regexp_replace(simple_sample_type, '\r$', '') AS simple_sample_type,
+         regexp_replace(empo_1, '\r$', '') AS empo_1, regexp_replace(empo_2, '\r$', '') AS empo_2,
+         regexp_replace(empo_3, '\r$', '') AS empo_3,
+         row_number() OVER (PARTITION BY regexp_replace(sample_type, '\r$', '') ORDER BY line_no DESC) AS rn
+  FROM type_lookup) WHERE rn = 1"""

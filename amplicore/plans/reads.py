@@ -206,3 +206,71 @@ def write_fastq_files(spark: SparkSession, data_dir: str) -> DataFrame:
     c = F.col("file_name")
     return counts.select("file_name", src.file_run(c).alias("run_accession"), src.file_stage(c).alias("stage"),
                          src.file_mate(c).alias("mate"), "n_records")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over the input tables stating what the jobs above return; the
+# tests compare each job with its statement.
+
+UNMAPPED_RECORDS_SQL = """WITH fields AS (
+  SELECT sam_file, line_no, string_split(line, chr(9)) AS f FROM sam_records WHERE NOT starts_with(line, '@')),
+records AS (SELECT sam_file, line_no, f[1] AS read_id, TRY_CAST(f[2] AS INTEGER) AS flag, f[10] AS seq, f[11] AS qual
+            FROM fields WHERE len(f) >= 11)
+SELECT * FROM records
+WHERE (flag & 256) = 0 AND CASE WHEN (flag & 1) <> 0 THEN (flag & 12) = 12 ELSE (flag & 4) = 4 END"""
+
+READ_FILE_STAGES_SQL = """SELECT file_name,
+  CASE WHEN regexp_matches(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$')
+         THEN split_part(regexp_extract(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$', 1), '_', 1)
+       WHEN regexp_matches(file_name, '^([^._/]+)_([0-9]+)\\.fastq\\.gz$')
+         THEN regexp_extract(file_name, '^([^._/]+)_([0-9]+)\\.fastq\\.gz$', 1)
+       WHEN regexp_matches(file_name, '^([^._/]+)\\.fastq\\.gz$')
+         THEN regexp_extract(file_name, '^([^._/]+)\\.fastq\\.gz$', 1) END AS run_accession,
+  CASE WHEN regexp_matches(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$')
+         THEN CAST(regexp_extract(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$', 2) AS INTEGER)
+       WHEN regexp_matches(file_name, '^([^._/]+)_([0-9]+)\\.fastq\\.gz$')
+         THEN CAST(regexp_extract(file_name, '^([^._/]+)_([0-9]+)\\.fastq\\.gz$', 2) AS INTEGER)
+       WHEN regexp_matches(file_name, '^([^._/]+)\\.fastq\\.gz$') THEN 0 END AS mate,
+  CASE WHEN regexp_matches(file_name, '\\.R[0-9]+\\.fastp\\.fastq\\.gz$') AND regexp_matches(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$') THEN 'post_qc'
+       WHEN regexp_matches(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$') THEN 'non_human'
+       WHEN regexp_matches(file_name, '^([^._/]+)(_[0-9]+)?\\.fastq\\.gz$') THEN 'raw' END AS stage
+FROM (SELECT DISTINCT file_name FROM fastq_reads)"""
+
+_WELL_FORMED = """SELECT * FROM (SELECT DISTINCT ON (file_name, record_no) * FROM fastq_reads)
+  WHERE starts_with(read_name, '@') AND regexp_full_match(seq, '[ACGTN]*') AND length(qual) = length(seq)
+    AND regexp_full_match(qual, '[!-~]*')
+    AND regexp_matches(file_name, '^([^._/]+)(_[0-9]+)?\\.fastq\\.gz$')"""
+
+LANDED_READS_SQL = f"""SELECT regexp_extract(file_name, '^([^._/]+)', 1) AS run_accession,
+  CASE WHEN regexp_matches(file_name, '_[0-9]+\\.fastq\\.gz$')
+       THEN CAST(regexp_extract(file_name, '_([0-9]+)\\.fastq\\.gz$', 1) AS INTEGER) ELSE 0 END AS mate,
+  record_no, split_part(substr(read_name, 2), ' ', 1) AS read_id, seq, qual
+FROM ({_WELL_FORMED})"""
+
+POLY_G_TRIMMED_SQL = f"""WITH reads AS ({LANDED_READS_SQL}),
+models AS (SELECT DISTINCT run_accession, instrument_model FROM run_reports),
+cut AS (SELECT r.*, CASE WHEN m.instrument_model IN ('Illumina MiniSeq', 'Illumina NovaSeq 6000', 'NextSeq 500', 'NextSeq 550')
+                          AND length(regexp_extract(r.seq, 'G+$')) >= 10 THEN length(regexp_extract(r.seq, 'G+$'))
+                          ELSE 0 END AS trimmed
+        FROM reads r LEFT JOIN models m USING (run_accession))
+SELECT run_accession, mate, record_no, substr(seq, 1, length(seq) - trimmed) AS seq,
+       substr(qual, 1, length(qual) - trimmed) AS qual, trimmed::INT AS trimmed FROM cut"""
+
+QUALITY_FILTERED_SQL = f"""WITH t AS ({POLY_G_TRIMMED_SQL}),
+flagged AS (SELECT *, length(seq) >= 45 AND length(seq) - length(replace(seq, 'N', '')) <= 5
+                      AND length(qual) - length(regexp_replace(qual, '[!-/]', '', 'g')) <= 0.4 * length(qual) AS ok
+            FROM t)
+SELECT run_accession, mate, record_no, seq, qual FROM flagged f
+WHERE NOT EXISTS (SELECT 1 FROM flagged g WHERE g.run_accession = f.run_accession AND g.record_no = f.record_no
+                  AND NOT g.ok)"""
+
+RUN_ROUTES_SQL = """WITH files AS (
+  SELECT regexp_extract(file_name, '^([^._/]+)', 1) AS run_accession, count(DISTINCT file_name)::INT AS n_files
+  FROM fastq_reads WHERE regexp_matches(file_name, '^([^._/]+)(_[0-9]+)?\\.fastq\\.gz$') GROUP BY 1),
+runs AS (SELECT DISTINCT run_accession, library_strategy FROM run_reports)
+SELECT f.run_accession, f.n_files, r.library_strategy,
+  CASE WHEN f.n_files <= 2 AND r.library_strategy IN ('WGS', 'WGA', 'WXS', 'ChIP-Seq', 'RNA-Seq') THEN 'deplete'
+       ELSE 'quality_only' END AS route,
+  CASE WHEN f.n_files <= 2 AND r.library_strategy IN ('WGS', 'WGA', 'WXS', 'ChIP-Seq', 'RNA-Seq') THEN NULL
+       WHEN f.n_files > 2 THEN 'too_many_files' ELSE 'strategy' END AS reason
+FROM files f LEFT JOIN runs r USING (run_accession)"""
