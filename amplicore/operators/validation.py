@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amplicore.functions.text import INTEGER_PATTERN, NUMBER_PATTERN
+from amplicore.operators.importer import RESERVED_FIELDS
 from amplicore.sources.templates import template_by_key
 
 NOT_PROVIDED = "not provided"
@@ -46,12 +47,14 @@ def apply_template_defaults(selected: DataFrame, enriched: DataFrame, rules: Dat
     """``(run_accession, field, value)`` for template fields absent from the study.
 
     The value is the rule default as text, else ``not provided``. A field
-    present in any run of the study, even as null, is not filled.
+    present in any run of the study, even as null, is not filled; nor are
+    the columns every run carries (sample name, prep file, run prefix).
     """
     with_template = selected.where(F.col("template_file").isNotNull())
     study_fields = (enriched.join(selected.select("run_accession", "study_accession"), "run_accession")
                     .select("study_accession", "field").distinct())
-    template_fields = (rules.groupBy("template_file", "field")
+    template_fields = (rules.where(~F.col("field").isin(RESERVED_FIELDS))
+                       .groupBy("template_file", "field")
                        .agg(F.first("default", ignorenulls=True).alias("default")))
     wanted = with_template.join(template_fields, "template_file")
     return (wanted.join(study_fields, ["study_accession", "field"], "left_anti")

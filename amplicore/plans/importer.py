@@ -22,7 +22,7 @@ from amplicore.operators import importer as imp
 from amplicore.operators import validation as val
 from amplicore.operators.sheets import sheet_lines, write_named_files
 from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
-from amplicore.session import checkpoint_dir
+from amplicore.session import checkpoint_dir, materialize, work_folder
 from amplicore.sources import documents as docs_src
 from amplicore.sources.lookup import load_type_lookup
 from amplicore.sources.runs import fastq_manifest, read_run_reports, write_runs
@@ -62,6 +62,11 @@ class StudyImport:
         self.data_dir = data_dir
         self.options = options or ImportOptions()
         self.stage_dir = stage_dir
+        # results reused by many branches of the plan are written here once
+        self.work_dir = work_folder(spark, "import")
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, self.work_dir, name)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -85,11 +90,11 @@ class StudyImport:
 
     @cached_property
     def sample_attrs(self) -> DataFrame:
-        return docs_src.parse_sample_documents(self.documents)
+        return self.keep(docs_src.parse_sample_documents(self.documents), "sample_attrs")
 
     @cached_property
     def experiment_attrs(self) -> DataFrame:
-        return docs_src.parse_experiment_documents(self.documents)
+        return self.keep(docs_src.parse_experiment_documents(self.documents), "experiment_attrs")
 
     @cached_property
     def study_docs(self) -> DataFrame:
@@ -97,7 +102,8 @@ class StudyImport:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return load_templates(self.table("templates"))
+        # templates are a fixed, small table: parse the YAML once per import
+        return load_templates(self.table("templates")).cache()
 
     @cached_property
     def lookup(self) -> DataFrame:
@@ -123,13 +129,13 @@ class StudyImport:
     def enriched(self) -> DataFrame:
         fresh = imp.enrich_runs(self.named, self.experiment_attrs, self.sample_attrs)
         if not self.stage_dir:
-            return fresh
+            return self.keep(fresh, "enriched")
         return stage(fresh, os.path.join(self.stage_dir, f"enriched-{self.options.stage_key()}"))
 
     @cached_property
     def accepted(self) -> DataFrame:
         typed = imp.assign_prep_types(self.named, self.experiment_attrs)
-        return imp.assign_prep_files(typed, self.options.max_prep)
+        return self.keep(imp.assign_prep_files(typed, self.options.max_prep), "accepted")
 
     def result(self) -> DataFrame:
         return self.accepted.select(*RESULT_COLUMNS)
@@ -327,7 +333,9 @@ def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     A second call with the same options reuses the staged rows instead of
     recomputing them; changed filters give a different stage key.
     """
-    return StudyImport(spark, data_dir, stage_dir=_stage_root(spark)).result()
+    job = StudyImport(spark, data_dir, stage_dir=_stage_root(spark))
+    job.enriched  # writes the stage, or reuses a complete one written with the same options
+    return job.result()
 
 
 def read_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on. AQE coalesces small shuffles and splits
 #: skewed join partitions at run time; the session time zone keeps
@@ -64,3 +64,23 @@ def output_dir(spark: SparkSession) -> str | None:
 def unique_subdir(base: str, prefix: str) -> str:
     """A fresh sub-folder name under ``base`` for one run's staging output."""
     return os.path.join(base, f"{prefix}-{uuid.uuid4().hex[:12]}")
+
+
+def work_folder(spark: SparkSession, prefix: str) -> str | None:
+    """A fresh folder under the session's checkpoint folder, or None when unset."""
+    root = checkpoint_dir(spark)
+    return unique_subdir(root, prefix) if root else None
+
+
+def materialize(df: DataFrame, folder: str | None, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``folder`` and read it back, cutting the lineage.
+
+    A result reused by several branches of a plan is computed once; a lost
+    executor re-reads the files instead of recomputing upstream stages.
+    Without a folder the rows are cached instead.
+    """
+    if folder:
+        path = os.path.join(folder, name)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    return df.cache()

@@ -124,6 +124,6 @@ def test_search_results_details_and_patents(spark):
     assert [(e["cited_id"], e["citing_url"]) for e in edges] == [("C1", "https://j.example.org/a?x=1&y=2")]
     d = bib.extract_publication_details(pages).collect()[0]
     assert (d["pub_id"], d["title"], d["author"], d["year"], d["abstract"], d["journal"]) == (
-        "u1:p1", "Paper", "Ann One and Bob Two", 2018, " We did it", None)
+        "u1:p1", "Paper", "Ann One and Bob Two", 2018, "We did it", None)
     counts = {(c["name"], c["year"]): c["n"] for c in bib.patent_counts(pages).collect()}
     assert counts == {("Ada Quux", 2019): 3, (None, 2019): 3}
