@@ -289,10 +289,9 @@ def patent_counts(pages: DataFrame, offset: int = 4, suffix: str = "NCDId") -> D
     per_page = latest.select(plus_as_space(url_param(F.col("url"), "inventor")).alias("name"),
                              first_match(F.col("url"), r"before=priority:([0-9]{4})").try_cast("int").alias("year"),
                              n.cast("long").alias("n"))
-    by_name = per_page.groupBy("name", "year").agg(F.sum("n").alias("n"))
-    by_year = per_page.groupBy("year").agg(F.sum("n").alias("n")).select(
-        F.lit(None).cast("string").alias("name"), "year", "n")
-    return by_name.unionByName(by_year)
+    # one pass: (year, name) rows and per-year totals from a rollup, grand total dropped
+    rolled = per_page.rollup("year", "name").agg(F.sum("n").alias("n"), F.grouping_id().alias("g"))
+    return rolled.where(F.col("g") != 3).select("name", "year", "n")
 
 
 # --------------------------------------------------------------- tables

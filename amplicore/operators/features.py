@@ -31,8 +31,12 @@ def subset_samples(cells: DataFrame, samples: DataFrame, negate: bool) -> DataFr
 
 
 def traced_features(cells: DataFrame, sources: DataFrame) -> DataFrame:
-    """``(table_id, feature_id)`` non-zero in at least one source sample."""
-    return (subset_samples(cells.where(F.col("value") != 0), sources, negate=False)
+    """``(table_id, feature_id)`` non-zero in at least one source sample.
+
+    ``cells`` hold non-zero values only, so the same cell plan feeds both
+    branches of a trace and its aggregate exchange is reused.
+    """
+    return (subset_samples(cells, sources, negate=False)
             .select("table_id", "feature_id").distinct())
 
 

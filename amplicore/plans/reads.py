@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from amplicore.operators import reads as rd
 from amplicore.operators.sheets import write_named_files
-from amplicore.session import output_dir
+from amplicore.session import materialize, output_dir, work_folder
 from amplicore.sources import reads as src
 from amplicore.sources.runs import fastq_manifest, read_run_reports
 from amplicore.sources.tables import read_table
@@ -33,6 +33,11 @@ class ReadProcessing:
         self.spark = spark
         self.data_dir = data_dir
         self._raw = raw
+        # stages read by several branches are written once under the checkpoint folder
+        self.work_dir = work_folder(spark, "reads")
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, self.work_dir, name)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -51,11 +56,11 @@ class ReadProcessing:
 
     @cached_property
     def reads(self) -> DataFrame:
-        return src.read_fastq(self.raw)
+        return self.keep(src.read_fastq(self.raw), "landed_reads")
 
     @cached_property
     def routes(self) -> DataFrame:
-        return rd.route_runs(self.raw, self.runs)
+        return self.keep(rd.route_runs(self.raw, self.runs), "routes")
 
     @cached_property
     def trimmed(self) -> DataFrame:
@@ -63,11 +68,11 @@ class ReadProcessing:
 
     @cached_property
     def filtered(self) -> DataFrame:
-        return rd.filter_reads(self.trimmed, MIN_LENGTH)
+        return self.keep(rd.filter_reads(self.trimmed, MIN_LENGTH), "filtered")
 
     @cached_property
     def screened(self) -> DataFrame:
-        return rd.screen_host(self.filtered, self.contigs, K, MIN_HOST_FRACTION)
+        return self.keep(rd.screen_host(self.filtered, self.contigs, K, MIN_HOST_FRACTION), "screened")
 
     def non_human_reads(self, filtered: DataFrame, screened: DataFrame) -> DataFrame:
         """Screen survivors with the sequences and qualities of the filtered reads."""
@@ -87,15 +92,15 @@ class ReadProcessing:
     @cached_property
     def routed_filtered(self) -> DataFrame:
         runs = self.routes.where(F.col("route") != "skip").select("run_accession")
-        return rd.filter_reads(rd.trim_poly_g(self.reads.join(runs, "run_accession", "left_semi"), self.runs),
-                               MIN_LENGTH)
+        return self.keep(rd.filter_reads(rd.trim_poly_g(self.reads.join(runs, "run_accession", "left_semi"),
+                                                        self.runs), MIN_LENGTH), "routed_filtered")
 
     @cached_property
     def routed_screened(self) -> DataFrame:
         runs = self.routes.where(F.col("route") == "deplete").select("run_accession")
         kept = rd.screen_host(self.routed_filtered.join(runs, "run_accession", "left_semi"),
                               self.contigs, K, MIN_HOST_FRACTION)
-        return self.non_human_reads(self.routed_filtered, kept)
+        return self.keep(self.non_human_reads(self.routed_filtered, kept), "routed_screened")
 
     @cached_property
     def routed_stats(self) -> DataFrame:

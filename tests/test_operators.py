@@ -226,3 +226,26 @@ def test_stratified_folds_balanced(spark):
     assert sorted(map(tuple, again)) == sorted(tuple(r[c] for c in ["table_id", "sample_id", "repeat", "fold", "cv"])
                                                for r in rows)
     assert math.isclose(len({r["cv"] for r in rows}), 12)
+
+
+def test_taxonomy_nearest_labelled_ancestor(spark):
+    # made-up tree:      root
+    #                   /    \
+    #                  a      b
+    #                 / \      \
+    #               t1   t2     c
+    #                           |
+    #                           t3 (unlabelled)
+    edges = spark.createDataFrame([("root", None), ("a", "root"), ("b", "root"), ("t1", "a"), ("t2", "a"),
+                                   ("c", "b"), ("t3", "c")], "node_id string, parent_id string")
+    tips = spark.createDataFrame([("t1", "k__B; p__X; c__Y"), ("t2", "k__B; p__X; c__Z")],
+                                 "node_id string, lineage string")
+    placements = spark.createDataFrame([("q1", "a"), ("q2", "t1"), ("q3", "c"), ("q4", "t3")],
+                                       "seq_id string, node_id string")
+    from amplicore.operators.taxonomy import assign_taxonomy
+    got = {r["seq_id"]: (r["ancestor_id"], r["distance"], r["n_tips"], r["lineage"])
+           for r in assign_taxonomy(placements, edges, tips).collect()}
+    assert got["q1"] == ("a", 0, 2, "k__B; p__X")
+    assert got["q2"] == ("t1", 0, 1, "k__B; p__X; c__Y")
+    assert got["q3"] == ("root", 2, 2, "k__B; p__X")
+    assert got["q4"] == ("root", 3, 2, "k__B; p__X")
