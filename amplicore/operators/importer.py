@@ -55,7 +55,7 @@ AMPLICON_PLACEHOLDER_FIELDS = ["target_gene", "target_subfragment", "primer"]
 
 #: Filter steps in the order they run: (step, name, canonical column).
 FILTER_STEPS = [
-    (1, "platform", "platform"),
+    (1, "instrument_platform", "platform"),
     (2, "library_strategy", "library_strategy"),
     (3, "scientific_name", "scientific_name"),
     (4, "library_source", "library_source"),

@@ -196,7 +196,8 @@ class StudyImport:
         enriched = (self.enriched.join(first.select("run_accession", "study_accession"), "run_accession")
                     .join(sample_fields, ["study_accession", "field"], "left_semi")
                     .select("run_accession", "field", "value"))
-        defaults = self.defaults.where(~F.col("field").isin(imp.PREP_FIELDS))
+        # the import sets the reserved columns itself; a template default never replaces them
+        defaults = self.defaults.where(~F.col("field").isin(imp.PREP_FIELDS + imp.RESERVED_FIELDS))
         types = (runs.join(self.sample_types, runs.sample_accession == self.sample_types.accession)
                  .select("run_accession", F.explode(F.array(*[
                      F.struct(F.lit(c).alias("field"), F.col(c).alias("value"))
