@@ -540,3 +540,19 @@ TYPE_LOOKUP_SQL = """SELECT sample_type, simple_sample_type, empo_1, empo_2, emp
          regexp_replace(empo_3, '\r$', '') AS empo_3,
          row_number() OVER (PARTITION BY regexp_replace(sample_type, '\r$', '') ORDER BY line_no DESC) AS rn
   FROM type_lookup) WHERE rn = 1"""
+
+SELECTION_REPORT_SQL = f"""WITH {RUNS_CTE},
+flags AS (SELECT study_accession, instrument_platform, library_strategy, scientific_name, library_source,
+                 coalesce(lower(instrument_platform) IN ('illumina'), false) AS ok1,
+                 coalesce(lower(library_strategy) IN ('wgs', 'amplicon'), false) AS ok2
+          FROM runs),
+items AS (
+  SELECT study_accession, 1 AS step, 'instrument_platform' AS filter, instrument_platform AS value, ok1 AS kept
+  FROM flags
+  UNION ALL SELECT study_accession, 2, 'library_strategy', library_strategy, ok2 FROM flags WHERE ok1
+  UNION ALL SELECT study_accession, 3, 'scientific_name', scientific_name, true FROM flags WHERE ok1 AND ok2
+  UNION ALL SELECT study_accession, 4, 'library_source', library_source, true FROM flags WHERE ok1 AND ok2),
+empty AS (SELECT study_accession, NOT bool_or(ok1 AND ok2) AS study_left_empty FROM flags GROUP BY 1)
+SELECT study_accession, step::INT AS step, filter, value, count(*) AS n_runs, bool_or(kept) AS kept, study_left_empty
+FROM items JOIN empty USING (study_accession)
+GROUP BY study_accession, step, filter, value, study_left_empty"""

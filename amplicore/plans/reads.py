@@ -269,6 +269,32 @@ SELECT run_accession, mate, record_no, seq, qual FROM flagged f
 WHERE NOT EXISTS (SELECT 1 FROM flagged g WHERE g.run_accession = f.run_accession AND g.record_no = f.record_no
                   AND NOT g.ok)"""
 
+_MANIFEST = """WITH runs AS (SELECT DISTINCT run_accession, study_accession, secondary_sample_accession, fastq_ftp
+              FROM run_reports WHERE fastq_ftp IS NOT NULL),
+pieces AS (SELECT run_accession, list_filter(string_split(fastq_ftp, ';'), lambda p: p <> '') AS lst FROM runs),
+manifest AS (SELECT run_accession, unnest(range(len(lst)))::INT AS pos, 'ftp://' || unnest(lst) AS uri,
+                    regexp_extract(unnest(lst), '[^/]*$') AS base_name FROM pieces),
+landed AS (SELECT DISTINCT file_name FROM fastq_reads),
+later AS (SELECT DISTINCT split_part(regexp_extract(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$', 1), '_', 1) AS run_accession,
+                 greatest(CAST(regexp_extract(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$', 2) AS INTEGER), 1) AS m
+          FROM landed WHERE regexp_matches(file_name, '^(.+)\\.R([0-9]+)\\.(fastp|filtered)\\.fastq\\.gz$')),
+pending AS (
+  SELECT m.* FROM manifest m
+  WHERE m.base_name NOT IN (SELECT file_name FROM landed)
+    AND NOT EXISTS (SELECT 1 FROM later l WHERE l.run_accession = m.run_accession AND l.m = greatest(
+          CASE WHEN regexp_matches(m.base_name, '_[0-9]+\\.fastq\\.gz$')
+               THEN CAST(regexp_extract(m.base_name, '_([0-9]+)\\.fastq\\.gz$', 1) AS INTEGER) ELSE 0 END, 1)))"""
+
+PENDING_DOWNLOADS_SQL = _MANIFEST + """
+SELECT run_accession, pos, uri, base_name FROM pending"""
+
+SURVIVING_SAMPLE_RUNS_SQL = _MANIFEST + """,
+failed AS (SELECT DISTINCT r.study_accession, r.secondary_sample_accession FROM runs r
+           JOIN (SELECT DISTINCT run_accession FROM pending) p USING (run_accession))
+SELECT r.run_accession, r.study_accession, r.secondary_sample_accession AS sample_accession FROM runs r
+WHERE NOT EXISTS (SELECT 1 FROM failed f WHERE f.study_accession = r.study_accession
+                  AND f.secondary_sample_accession = r.secondary_sample_accession)"""
+
 RUN_ROUTES_SQL = """WITH files AS (
   SELECT regexp_extract(file_name, '^([^._/]+)', 1) AS run_accession, count(DISTINCT file_name)::INT AS n_files
   FROM fastq_reads WHERE regexp_matches(file_name, '^([^._/]+)(_[0-9]+)?\\.fastq\\.gz$') GROUP BY 1),
