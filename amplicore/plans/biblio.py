@@ -117,7 +117,7 @@ def faculty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citation table of the roster; with an output folder, written as a TSV file."""
     matched, table = _publication_table(spark, data_dir)
     report = matched.select("name", "author_id").join(table, "author_id").select(*REPORT_COLUMNS)
-    target = output_dir(spark)
+    target = output_dir(spark, "faculty_report")
     if target:
         years = F.array_join(F.transform(F.map_entries("cites_by_year"),
                                          lambda e: F.concat_ws(":", e["key"], e["value"])), ";")

@@ -42,7 +42,7 @@ def traced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_cells(cell_rows: DataFrame, path: str) -> None:
     """Store cells as Parquet partitioned by table."""
-    (cell_rows.repartition("table_id").write.mode("overwrite")
+    (cell_rows.repartition("table_id").write
      .partitionBy("table_id").parquet(path))
 
 
@@ -75,12 +75,12 @@ def matrix_lines(cell_rows: DataFrame, samples: DataFrame, features: DataFrame)
 def read_feature_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero cells; with an output folder, cells and both axes are stored."""
     out = cells(spark, data_dir)
-    target = output_dir(spark)
+    target = output_dir(spark, "read_feature_tables")
     if target:
         write_cells(out, os.path.join(target, "cells"))
-        sample_axis(out, metadata(spark, data_dir)).write.mode("overwrite").parquet(
+        sample_axis(out, metadata(spark, data_dir)).write.parquet(
             os.path.join(target, "sample_axis"))
-        feature_axis(out).write.mode("overwrite").parquet(os.path.join(target, "feature_axis"))
+        feature_axis(out).write.parquet(os.path.join(target, "feature_axis"))
     return out.select("table_id", "feature_id", "sample_id", "value")
 
 
@@ -131,9 +131,9 @@ def subset_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_diet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host cells of diet-derived features; the host sample axis is stored too."""
     c, md = cells(spark, data_dir), metadata(spark, data_dir)
-    target = output_dir(spark)
+    target = output_dir(spark, "trace_diet_features")
     if target:
-        feat.host_sample_axis(c, md).write.mode("overwrite").parquet(
+        feat.host_sample_axis(c, md).write.parquet(
             os.path.join(target, "traced_sample_axis"))
     return feat.trace_diet_features(c, md).select("table_id", "sample_id", "feature_id", "value")
 
@@ -145,7 +145,7 @@ def presence_absence(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traced host cells labelled with diet; written as a TSV sorted by sample."""
     out = feat.label_matrix(traced(spark, data_dir), metadata(spark, data_dir))
-    target = output_dir(spark)
+    target = output_dir(spark, "label_matrix")
     if target:
         lines = out.select(
             F.concat(F.col("table_id"), F.lit("_labelled.tsv")).alias("file_name"),
@@ -178,7 +178,7 @@ def write_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     cells and one ``#OTU ID`` matrix per table are written."""
     c, md = cells(spark, data_dir), metadata(spark, data_dir)
     samples, features = sample_axis(c, md), feature_axis(c)
-    target = output_dir(spark)
+    target = output_dir(spark, "write_feature_tables")
     if target:
         write_cells(c, os.path.join(target, "feature_tables"))
         write_named_files(matrix_lines(c, samples, features), os.path.join(target, "feature_tsv"))
@@ -193,10 +193,10 @@ def write_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated sequences of all tables; with an output folder, a FASTA file."""
     out = feat.sequence_catalogue(cells(spark, data_dir))
-    target = output_dir(spark)
+    target = output_dir(spark, "sequence_catalogue")
     if target:
         (feat.fasta_lines(out).orderBy("ordinal").select("line")
-         .write.mode("overwrite").text(os.path.join(target, "catalogue.fasta")))
+         .write.text(os.path.join(target, "catalogue.fasta")))
     return out
 
 

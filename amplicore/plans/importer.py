@@ -22,7 +22,8 @@ from amplicore.operators import importer as imp
 from amplicore.operators import validation as val
 from amplicore.operators.sheets import sheet_lines, write_named_files
 from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
-from amplicore.session import checkpoint_dir, materialize, work_folder
+from amplicore.session import (
+    checkpoint_dir, complete_attempts, materialize, unique_subdir, work_folder, write_attempt)
 from amplicore.sources import documents as docs_src
 from amplicore.sources.lookup import load_type_lookup
 from amplicore.sources.runs import fastq_manifest, read_run_reports, write_runs
@@ -130,7 +131,7 @@ class StudyImport:
         fresh = imp.enrich_runs(self.named, self.experiment_attrs, self.sample_attrs)
         if not self.stage_dir:
             return self.keep(fresh, "enriched")
-        return stage(fresh, os.path.join(self.stage_dir, f"enriched-{self.options.stage_key()}"))
+        return stage(fresh, self.stage_dir, f"enriched-{self.options.stage_key()}")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -230,18 +231,16 @@ class StudyImport:
 
 # ------------------------------------------------------------------ staging
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Reuse rows staged at ``path`` when complete, else write and read them.
+def stage(df: DataFrame, folder: str, key: str) -> DataFrame:
+    """Reuse rows staged under ``folder`` for ``key`` when a complete copy exists.
 
-    The ``_SUCCESS`` marker Spark writes last guards against reusing a stage
-    a stopped job left half written; an incomplete stage is overwritten.
+    Each attempt writes a new folder ``<key>-<id>``; the ``_SUCCESS`` marker
+    Spark writes last tells complete attempts from ones a stopped job left
+    behind, which are skipped, never removed.
     """
     spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if not marker.getFileSystem(conf).exists(marker):
-        df.write.mode("overwrite").parquet(path)
+    done = complete_attempts(spark, folder, f"{key}-")
+    path = done[0] if done else write_attempt(df, folder, f"{key}-")
     return spark.read.parquet(path)
 
 
@@ -259,20 +258,21 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str,
     Writes the runs table, sample and prep sheets, findings, rejected runs,
     study configs and titles, template reports; returns the accepted runs.
     Enriched runs are staged under ``out_dir/stages`` keyed by the options,
-    so a restart with the same options reuses them.
+    so a restart with the same options reuses them. Outputs go to a new
+    folder ``out_dir/import-<id>`` of each call.
     """
     job = StudyImport(spark, data_dir, options, stage_dir=os.path.join(out_dir, "stages"))
+    out_dir = unique_subdir(out_dir, "import")
     write_runs(job.runs, os.path.join(out_dir, "runs"))
-    job.rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
-    template_file_report(job.table("templates")).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "template_files"))
-    shared_template_keys(job.rules).write.mode("overwrite").parquet(os.path.join(out_dir, "shared_keys"))
+    job.rejected.write.parquet(os.path.join(out_dir, "rejected"))
+    template_file_report(job.table("templates")).write.parquet(os.path.join(out_dir, "template_files"))
+    shared_template_keys(job.rules).write.parquet(os.path.join(out_dir, "shared_keys"))
     findings = (job.value_findings.unionByName(job.declared_findings)
                 .join(job.accepted.select("run_accession", "study_accession"), "run_accession")
                 .unionByName(val.no_template_findings(job.selected)
                              .select("run_accession", "template_file", "field", "value", "kind",
                                      "study_accession")))
-    findings.write.mode("overwrite").partitionBy("study_accession").parquet(os.path.join(out_dir, "findings"))
+    findings.write.partitionBy("study_accession").parquet(os.path.join(out_dir, "findings"))
     write_named_files(summary_lines(job.summary), os.path.join(out_dir, "findings_reports"))
     write_named_files(config_lines(job, options or ImportOptions()), os.path.join(out_dir, "configs"))
     sample_cells = job.sample_sheet_cells()

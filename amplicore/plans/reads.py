@@ -120,12 +120,12 @@ class ReadProcessing:
         cleaned = (self.routed_filtered.withColumn("stage", F.lit("post_qc"))
                    .unionByName(self.routed_screened.withColumn("stage", F.lit("non_human")),
                                 allowMissingColumns=True))
-        (cleaned.repartition("stage", "run_accession", "mate").write.mode("overwrite")
+        (cleaned.repartition("stage", "run_accession", "mate").write
          .partitionBy("stage", "run_accession", "mate").parquet(os.path.join(out_dir, "cleaned_reads")))
-        self.routed_stats.write.mode("overwrite").parquet(os.path.join(out_dir, "read_stats"))
-        src.quarantine(self.raw).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        self.routed_stats.write.parquet(os.path.join(out_dir, "read_stats"))
+        src.quarantine(self.raw).write.parquet(os.path.join(out_dir, "quarantine"))
         prep = self.runs.select("run_prefix", "study_accession", "sample_accession")
-        rd.attach_read_counts(prep, result.drop("route")).write.mode("overwrite").parquet(
+        rd.attach_read_counts(prep, result.drop("route")).write.parquet(
             os.path.join(out_dir, "prep_read_counts"))
 
 
@@ -136,10 +136,10 @@ def _job(spark: SparkSession, data_dir: str) -> ReadProcessing:
 def read_fastq(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed records; with an output folder, reads and quarantine are stored."""
     job = _job(spark, data_dir)
-    target = output_dir(spark)
+    target = output_dir(spark, "read_fastq")
     if target:
-        job.reads.write.mode("overwrite").partitionBy("run_accession").parquet(os.path.join(target, "reads"))
-        src.quarantine(job.raw).write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+        job.reads.write.partitionBy("run_accession").parquet(os.path.join(target, "reads"))
+        src.quarantine(job.raw).write.parquet(os.path.join(target, "quarantine"))
     return job.reads.select("run_accession", "mate", "record_no", "read_id", "seq", "qual")
 
 
@@ -193,7 +193,7 @@ def process_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed cleaning and read survival per run; outputs stored with an output folder."""
     job = _job(spark, data_dir)
     result = job.processed()
-    target = output_dir(spark)
+    target = output_dir(spark, "process_reads")
     if target:
         job.write_outputs(os.path.join(target, "reads"), result)
     return result
@@ -204,7 +204,7 @@ def write_fastq_files(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _job(spark, data_dir)
     non_human = job.non_human_reads(job.filtered, job.screened)
     lines = rd.fastq_lines(job.filtered, "post_qc").unionByName(rd.fastq_lines(non_human, "non_human"))
-    target = output_dir(spark)
+    target = output_dir(spark, "write_fastq_files")
     if target:
         write_named_files(lines, os.path.join(target, "fastq"), compression="gzip")
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_records"))

@@ -18,8 +18,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
-#: Session setting naming the folder where jobs write sheets, files and
-#: stages. When it is unset, jobs only return DataFrames.
+#: Session setting naming the folder under which jobs write sheets, files and
+#: reports, each call into a fresh sub-folder. When it is unset, jobs only
+#: return DataFrames.
 OUTPUT_DIR_CONF = "amplicore.output.dir"
 
 
@@ -56,9 +57,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession) -> str | None:
-    """The folder named by ``amplicore.output.dir``, or None."""
-    return spark.conf.get(OUTPUT_DIR_CONF, None) or None
+def output_dir(spark: SparkSession, job: str) -> str | None:
+    """A fresh folder ``<amplicore.output.dir>/<job>-<id>`` for one call, or None.
+
+    Every call writes into a folder of its own, so no earlier output is ever
+    overwritten or removed.
+    """
+    base = spark.conf.get(OUTPUT_DIR_CONF, None)
+    return unique_subdir(base, job) if base else None
 
 
 def unique_subdir(base: str, prefix: str) -> str:
@@ -81,6 +87,38 @@ def materialize(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     """
     if folder:
         path = os.path.join(folder, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return df.sparkSession.read.parquet(path)
     return df.cache()
+
+
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the ``Path`` class, for listing and renames."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
+
+
+def complete_attempts(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Sub-folders of ``folder`` named ``prefix*`` whose write finished (``_SUCCESS``), sorted."""
+    fs, Path = hadoop_fs(spark, folder)
+    root = Path(folder)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(Path(status.getPath(), "_SUCCESS")):
+            found.append(status.getPath().toString())
+    return sorted(found)
+
+
+def write_attempt(df: DataFrame, folder: str, prefix: str) -> str:
+    """Write ``df`` to a new attempt folder ``<folder>/<prefix><id>`` and return its path.
+
+    A stopped write leaves a folder without ``_SUCCESS``, which readers skip;
+    nothing is overwritten or removed.
+    """
+    path = os.path.join(folder, f"{prefix}{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return path

@@ -54,7 +54,7 @@ def read_run_reports(reports: DataFrame) -> DataFrame:
 def write_runs(runs: DataFrame, path: str) -> None:
     """Store canonical runs as Parquet partitioned by study."""
     (runs.repartition("study_accession")
-         .write.mode("overwrite").partitionBy("study_accession").parquet(path))
+         .write.partitionBy("study_accession").parquet(path))
 
 
 def fastq_manifest(runs: DataFrame) -> DataFrame:

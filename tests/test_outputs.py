@@ -22,13 +22,20 @@ def output(spark, scratch):
     spark.conf.unset(OUTPUT_DIR_CONF)
 
 
+def only(pattern: str) -> str:
+    """The single path matching ``pattern``: each job call writes into a folder of its own."""
+    found = glob.glob(pattern)
+    assert len(found) == 1, found
+    return found[0]
+
+
 def test_feature_tsv_round_trip(spark, sf_small, output):
     sizes = features.write_feature_tables(spark, sf_small).collect()
     cells = {(r["table_id"], r["feature_id"], r["sample_id"]): r["value"]
              for r in features.cells(spark, sf_small).collect()}
     back = {}
     for row in sizes:
-        path = os.path.join(output, "feature_tsv", f"{row['table_id']}.tsv")
+        path = only(os.path.join(output, "write_feature_tables-*", "feature_tsv", f"{row['table_id']}.tsv"))
         with open(path) as fh:
             header = fh.readline().rstrip("\n").split("\t")
             assert header[0] == "#OTU ID"
@@ -45,7 +52,8 @@ def test_feature_tsv_round_trip(spark, sf_small, output):
 
 def test_fasta_in_ordinal_order(spark, sf_small, output):
     rows = features.sequence_catalogue(spark, sf_small).orderBy("ordinal").collect()
-    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(output, "catalogue.fasta", "part-*"))))
+    folder = only(os.path.join(output, "sequence_catalogue-*", "catalogue.fasta"))
+    text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(folder, "part-*"))))
     lines = text.splitlines()
     assert lines[0::2] == [">" + r["seq_id"] for r in rows]
     assert lines[1::2] == [r["seq"] for r in rows]
@@ -54,6 +62,7 @@ def test_fasta_in_ordinal_order(spark, sf_small, output):
 def test_import_writes_sheets(spark, sf_small, scratch):
     out = os.path.join(scratch, "import")
     accepted = importer.run_import(spark, sf_small, out).collect()
+    out = only(os.path.join(out, "import-*"))
     sheets = os.path.join(out, "sheets")
     studies = {r["study_accession"] for r in accepted}
     for study in studies:
@@ -79,19 +88,20 @@ def test_fastq_files(spark, sf_tiny, output):
     counts = {r["file_name"]: r["n_records"] for r in reads.write_fastq_files(spark, sf_tiny).collect()}
     assert counts
     for name, n in counts.items():
-        with gzip.open(os.path.join(output, "fastq", name), "rt") as fh:
+        with gzip.open(only(os.path.join(output, "write_fastq_files-*", "fastq", name)), "rt") as fh:
             lines = fh.read().splitlines()
         assert len(lines) == 4 * n
         assert all(line.startswith("@") for line in lines[0::4]) and set(lines[2::4]) == {"+"}
 
 
 def test_import_restart_reuses_stage(spark, sf_small):
+    root = checkpoint_dir(spark).replace("file:", "")
+    pattern = os.path.join(root, "import-stages", "enriched-*", "_SUCCESS")
     first = sorted(map(tuple, importer.import_restart(spark, sf_small).collect()))
+    n_stages = len(glob.glob(pattern))
     second = sorted(map(tuple, importer.import_restart(spark, sf_small).collect()))
+    assert len(glob.glob(pattern)) == n_stages >= 1
     assert first == second == sorted(map(tuple, importer.import_studies(spark, sf_small).collect()))
-    root = checkpoint_dir(spark).replace("file:", "")
-    stages = glob.glob(os.path.join(root, "import-stages", "enriched-*", "_SUCCESS"))
-    assert len(stages) == 1
 
 
 def test_incremental_equals_batch(spark, sf_small, scratch):
