@@ -305,3 +305,68 @@ SELECT f.run_accession, f.n_files, r.library_strategy,
   CASE WHEN f.n_files <= 2 AND r.library_strategy IN ('WGS', 'WGA', 'WXS', 'ChIP-Seq', 'RNA-Seq') THEN NULL
        WHEN f.n_files > 2 THEN 'too_many_files' ELSE 'strategy' END AS reason
 FROM files f LEFT JOIN runs r USING (run_accession)"""
+
+_SCREEN_CTES = f"""WITH filtered AS ({QUALITY_FILTERED_SQL}),
+host_positions AS (SELECT seq, unnest(range(1, length(seq) - 29)) AS p FROM host_contigs),
+host AS (SELECT DISTINCT least(k, reverse(translate(k, 'ACGT', 'TGCA'))) AS kmer
+         FROM (SELECT substr(seq, p, 31) AS k FROM host_positions) WHERE strpos(k, 'N') = 0),
+read_positions AS (SELECT run_accession, mate, record_no, seq, unnest(range(1, length(seq) - 29)) AS p FROM filtered),
+read_kmers AS (SELECT run_accession, mate, record_no, least(k, reverse(translate(k, 'ACGT', 'TGCA'))) AS kmer
+               FROM (SELECT run_accession, mate, record_no, substr(seq, p, 31) AS k FROM read_positions)
+               WHERE strpos(k, 'N') = 0),
+fractions AS (SELECT run_accession, mate, record_no,
+                     avg(CASE WHEN h.kmer IS NULL THEN 0.0 ELSE 1.0 END) AS host_fraction
+              FROM read_kmers r LEFT JOIN host h USING (kmer) GROUP BY ALL),
+scored AS (SELECT f.run_accession, f.mate, f.record_no, x.host_fraction
+           FROM filtered f LEFT JOIN fractions x USING (run_accession, mate, record_no)),
+host_records AS (SELECT DISTINCT run_accession, record_no FROM scored WHERE host_fraction >= 0.5),
+screened AS (SELECT * FROM scored s WHERE NOT EXISTS (
+               SELECT 1 FROM host_records h WHERE h.run_accession = s.run_accession AND h.record_no = s.record_no))"""
+
+HOST_SCREENED_READS_SQL = _SCREEN_CTES + """
+SELECT run_accession, mate, record_no, host_fraction FROM screened"""
+
+_STATS_CTES = _SCREEN_CTES + f""",
+landed AS ({LANDED_READS_SQL}),
+staged AS (
+  SELECT run_accession, mate, 'raw' AS stage, seq, qual FROM landed
+  UNION ALL SELECT run_accession, mate, 'post_qc', seq, qual FROM filtered
+  UNION ALL SELECT f.run_accession, f.mate, 'non_human', f.seq, f.qual
+            FROM filtered f JOIN screened s USING (run_accession, mate, record_no)),
+stats AS (
+  SELECT run_accession, mate, stage, count(*) AS n_reads, min(length(seq))::INT AS min_length,
+         max(length(seq))::INT AS max_length,
+         sum(length(seq) - length(replace(replace(seq, 'G', ''), 'C', '')))::DOUBLE / nullif(sum(length(seq)), 0)
+           AS gc_share,
+         sum(CASE WHEN length(qual) > 0 THEN list_sum(list_transform(string_split(qual, ''), lambda c: ascii(c) - 33))
+                  ELSE 0 END)::DOUBLE / nullif(sum(length(seq)), 0) AS mean_quality
+  FROM staged GROUP BY ALL)"""
+
+READ_STATS_SQL = _STATS_CTES + """
+SELECT * FROM stats"""
+
+READ_SURVIVAL_SQL = _STATS_CTES + """,
+counts AS (SELECT run_accession, stage, arg_min(n_reads, mate) AS n FROM stats GROUP BY ALL),
+wide AS (SELECT run_accession, max(CASE WHEN stage = 'raw' THEN n END) AS raw,
+                max(CASE WHEN stage = 'post_qc' THEN n END) AS post, max(CASE WHEN stage = 'non_human' THEN n END) AS nh
+         FROM counts GROUP BY 1)
+SELECT r.run_accession, coalesce(raw, 0) AS raw_reads, coalesce(post, 0) AS post_qc_reads,
+       coalesce(nh, 0) AS non_human_reads,
+       coalesce(nh, 0)::DOUBLE / nullif(coalesce(raw, 0), 0) AS frac_non_human_from_raw,
+       coalesce(nh, 0)::DOUBLE / nullif(coalesce(post, 0), 0) AS frac_non_human_from_qc
+FROM (SELECT DISTINCT run_accession FROM landed) r LEFT JOIN wide USING (run_accession)"""
+
+PROCESSED_READS_SQL = _STATS_CTES + f""",
+routes AS ({RUN_ROUTES_SQL}),
+counts AS (SELECT run_accession, stage, arg_min(n_reads, mate) AS n FROM stats GROUP BY ALL),
+wide AS (SELECT run_accession, max(CASE WHEN stage = 'raw' THEN n END) AS raw,
+                max(CASE WHEN stage = 'post_qc' THEN n END) AS post, max(CASE WHEN stage = 'non_human' THEN n END) AS nh
+         FROM counts GROUP BY 1),
+result AS (
+  SELECT r.run_accession, r.route, coalesce(raw, 0) AS raw_reads,
+         CASE WHEN r.route <> 'skip' THEN coalesce(post, 0) END AS post_qc_reads,
+         CASE WHEN r.route = 'deplete' THEN coalesce(nh, 0) END AS non_human_reads
+  FROM routes r LEFT JOIN wide USING (run_accession))
+SELECT *, non_human_reads::DOUBLE / nullif(raw_reads, 0) AS frac_non_human_from_raw,
+       non_human_reads::DOUBLE / nullif(post_qc_reads, 0) AS frac_non_human_from_qc
+FROM result"""
