@@ -249,3 +249,41 @@ def test_taxonomy_nearest_labelled_ancestor(spark):
     assert got["q2"] == ("t1", 0, 1, "k__B; p__X; c__Y")
     assert got["q3"] == ("root", 2, 2, "k__B; p__X")
     assert got["q4"] == ("root", 3, 2, "k__B; p__X")
+
+
+def test_template_value_examples(spark):
+    from amplicore.operators.validation import validate_declared_rules, validate_sample_values
+    from amplicore.sources.templates import RULE_COLUMNS, RULE_SCHEMA
+
+    schema = RULE_SCHEMA.replace(", status string", "")
+    missing = ["not collected", "not provided"]
+    base = dict(template_file="t.yml", template_key="gut metagenome", type=None, allowed=None, min=None, max=None,
+                min_exclusive=None, max_exclusive=None, regex=None, default=None, required=None, empty=None,
+                unique=None)
+    rules = [
+        {**base, "field": "latitude", "branch": 1, "type": "string", "allowed": missing},
+        {**base, "field": "latitude", "branch": 2, "type": "number", "min": -90.0, "max": 90.0},
+        {**base, "field": "age", "branch": 0, "type": "number", "min_exclusive": 0.0},
+        {**base, "field": "sample_id", "branch": 0, "type": "string", "unique": True, "required": True},
+        {**base, "field": "host_taxid", "branch": 0, "type": "integer", "regex": "[0-9]+", "empty": False},
+    ]
+    rules_df = spark.createDataFrame([tuple(r[c] for c in RULE_COLUMNS) for r in rules], schema)
+    values = spark.createDataFrame([
+        ("r1", "latitude", "-12.5"), ("r2", "latitude", "100"), ("r3", "latitude", "north"),
+        ("r4", "latitude", "not collected"), ("r1", "age", "0"), ("r2", "age", "3,5"),
+        ("r1", "sample_id", "x"), ("r2", "sample_id", "x"), ("r3", "sample_id", "y"),
+        ("r1", "host_taxid", "96O6"), ("r2", "host_taxid", " ")],
+        "run_accession string, field string, value string").withColumn("template_file", F.lit("t.yml")) \
+        .withColumn("study_accession", F.lit("S"))
+    got = {(r["run_accession"], r["field"]): r["kind"] for r in validate_sample_values(values, rules_df).collect()}
+    assert got == {("r2", "latitude"): "above_max", ("r3", "latitude"): "not_allowed",
+                   ("r1", "age"): "below_min", ("r2", "age"): "not_allowed",
+                   ("r1", "host_taxid"): "not_allowed", ("r2", "host_taxid"): "not_allowed"}
+    runs = spark.createDataFrame([(r, "t.yml") for r in ["r1", "r2", "r3", "r4"]],
+                                 "run_accession string, template_file string")
+    declared = {(r["run_accession"], r["field"], r["kind"]) for r in
+                validate_declared_rules(values, runs, rules_df).collect()}
+    assert {("r1", "sample_id", "not_unique"), ("r2", "sample_id", "not_unique")} <= declared
+    assert ("r3", "sample_id", "not_unique") not in declared
+    assert ("r4", "sample_id", "missing_required") in declared
+    assert {("r1", "host_taxid", "regex"), ("r1", "host_taxid", "type"), ("r2", "host_taxid", "empty")} <= declared
