@@ -156,7 +156,9 @@ def parse_study_documents(docs: DataFrame) -> DataFrame:
         frames.append(usable.select(
             "accession",
             F.lit(kind).alias("kind"),
-            decode_xml_entities(first_match(xml, rf"<{element}\b[^>]*\balias=\"([^\"]*)\"")).alias("alias"),
+            decode_xml_entities(F.coalesce(
+                first_match(xml, rf"<{element}\b[^>]*\balias=\"([^\"]*)\""),
+                first_match(xml, rf"<{element}\b[^>]*\balias='([^']*)'"))).alias("alias"),
             _text(xml, "PRIMARY_ID").alias("primary_id"),
             _text(xml, "SECONDARY_ID").alias("secondary_id"),
             F.coalesce(_text(xml, "STUDY_TITLE"), _text(xml, "TITLE")).alias("title"),
