@@ -45,3 +45,39 @@ def test_study_fragment_line(spark):
     r = docs.parse_study_documents(d).collect()[0]
     assert (r["kind"], r["alias"], r["primary_id"], r["secondary_id"], r["title"], r["abstract"], r["description"]) \
         == ("study", "my study", "ERP1", "PRJ1", "T <1>", "abs", None)
+
+
+# made-up validation templates
+TEMPLATE = """scientific_name:
+  type: string
+  default: human gut metagenome
+  required: true
+elevation:
+  anyof:
+    - type: string
+      allowed: [not collected, not provided]
+    - type: number
+      min: '-413.0'
+      max: '8848'
+  default: 193
+  required: true
+host_age:
+  type: number
+  min_exclusive: '0'
+"""
+
+
+def test_load_templates(spark):
+    from amplicore.sources.templates import load_templates, template_file_report
+
+    t = spark.createDataFrame([("a.yml", TEMPLATE), ("b.yml", "key: [unclosed"), ("c.yml", "  ")],
+                              "template_file string, yaml_text string")
+    rules = {(r["field"], r["branch"]): r for r in load_templates(t).collect()}
+    assert set(rules) == {("scientific_name", 0), ("elevation", 1), ("elevation", 2), ("host_age", 0)}
+    assert rules[("elevation", 1)]["allowed"] == ["not collected", "not provided"]
+    assert (rules[("elevation", 2)]["min"], rules[("elevation", 2)]["max"]) == (-413.0, 8848.0)
+    assert rules[("elevation", 2)]["default"] == "193" and rules[("elevation", 2)]["required"] is True
+    assert rules[("host_age", 0)]["min_exclusive"] == 0.0
+    assert {r["template_key"] for r in rules.values()} == {"human gut metagenome"}
+    report = {r["template_file"]: r["status"] for r in template_file_report(t).collect()}
+    assert report == {"b.yml": "unreadable", "c.yml": "empty"}
