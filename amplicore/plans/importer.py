@@ -556,3 +556,70 @@ empty AS (SELECT study_accession, NOT bool_or(ok1 AND ok2) AS study_left_empty F
 SELECT study_accession, step::INT AS step, filter, value, count(*) AS n_runs, bool_or(kept) AS kept, study_left_empty
 FROM items JOIN empty USING (study_accession)
 GROUP BY study_accession, step, filter, value, study_left_empty"""
+
+
+def _decode_sql(expr: str) -> str:
+    for old, new in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")]:
+        expr = f"replace({expr}, '{old}', '{new}')"
+    return expr
+
+
+def _usable_sql(kind: str, root: str, entity: str) -> str:
+    return (f"""SELECT accession, arg_max(xml, fetched_at) AS xml FROM xml_documents
+  WHERE doc_kind = '{kind}' AND regexp_matches(xml,
+    '(?s)^\\s*(<\\?xml[^>]*\\?>\\s*)?<{root}[^>]*>.*<{entity}[ >].*</{entity}>\\s*</{root}>\\s*$')
+  GROUP BY accession""")
+
+
+_PREP_TYPE_SQL = """CASE WHEN library_strategy IN ('AMPLICON', 'OTHER') THEN
+    CASE WHEN target_gene IN ('16S', '16S rRNA', '16S rDNA', '16S RNA', '16S DNA', '16S ') THEN '16S'
+         WHEN target_gene IN ('18S', '18S rRNA', '18S rDNA', '18S RNA', '18S DNA', '18S ') THEN '18S'
+         WHEN target_gene IN ('ITS', 'ITS1', 'ITS2', 'ITS ') THEN 'ITS' ELSE 'AMBIGIOUS' END
+  WHEN library_strategy IN ('POOLCLONE', 'CLONE', 'WGS', 'WGA', 'ChIP-Seq') THEN 'Metagenomic'
+  WHEN library_strategy IN ('WXS', 'RNA-Seq', 'miRNA-Seq', 'ncRNA-Seq') THEN 'Metatranscriptomic'
+  WHEN library_strategy = 'Bisulfite-Seq' THEN 'Metgenomic' ELSE 'AMBIGIOUS' END"""
+
+_TARGET_GENES_CTE = f"""experiments AS ({_usable_sql('experiment', 'EXPERIMENT_SET', 'EXPERIMENT')}),
+exp_blocks AS (SELECT accession, unnest(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1)) AS b,
+                      unnest(range(len(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1)))) AS pos
+               FROM experiments),
+exp_items AS (SELECT accession, pos, {scrub_sql("lower(" + _decode_sql("regexp_extract(b, '(?s)<TAG>([^<]*)</TAG>', 1)") + ")")} AS field,
+                     CASE WHEN contains(b, '<VALUE>') THEN {_decode_sql("regexp_extract(b, '(?s)<VALUE>([^<]*)</VALUE>', 1)")}
+                          ELSE 'not provided' END AS value
+              FROM exp_blocks),
+target_genes AS (SELECT accession AS experiment_accession, arg_max(value, pos) AS target_gene
+                 FROM exp_items WHERE field = 'target_gene' GROUP BY 1)"""
+
+PREP_TYPES_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE}
+SELECT run_accession, library_strategy, target_gene, {_PREP_TYPE_SQL} AS prep_type
+FROM runs LEFT JOIN target_genes USING (experiment_accession)"""
+
+ILLUMINA_PREP_FILES_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE},
+typed AS (SELECT study_accession, secondary_sample_accession AS sample_name, run_accession, report_line,
+                 {_PREP_TYPE_SQL} AS prep_type
+          FROM runs LEFT JOIN target_genes USING (experiment_accession)
+          WHERE lower(instrument_platform) = 'illumina'),
+filed AS (SELECT *, prep_type || '_' || (row_number() OVER (PARTITION BY study_accession, prep_type, sample_name
+                                                             ORDER BY report_line, run_accession) - 1) AS prep_file
+          FROM typed)
+SELECT study_accession, sample_name, run_accession AS run_prefix, prep_file,
+       ((row_number() OVER (PARTITION BY study_accession, prep_file ORDER BY report_line, run_accession) - 1) // 250)::INT
+         AS part
+FROM filed"""
+
+ACCEPTED_RUNS_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE},
+samples AS ({_usable_sql('sample', 'SAMPLE_SET', 'SAMPLE')}),
+names AS ({SAMPLE_NAMES_SQL.replace("WITH " + RUNS_CTE + ",", "WITH")}),
+typed AS (SELECT r.study_accession, n.sample_name, r.run_accession, r.report_line,
+                 {_PREP_TYPE_SQL.replace("library_strategy", "r.library_strategy")} AS prep_type
+          FROM runs r JOIN names n USING (run_accession) LEFT JOIN target_genes USING (experiment_accession)
+          WHERE lower(r.instrument_platform) IN ('illumina')
+            AND r.secondary_sample_accession IN (SELECT accession FROM samples)
+            AND r.experiment_accession IN (SELECT accession FROM experiments)),
+filed AS (SELECT *, prep_type || '_' || (row_number() OVER (PARTITION BY study_accession, prep_type, sample_name
+                                                             ORDER BY report_line, run_accession) - 1) AS prep_file
+          FROM typed)
+SELECT study_accession, sample_name, run_accession AS run_prefix, prep_type, prep_file,
+       ((row_number() OVER (PARTITION BY study_accession, prep_file ORDER BY report_line, run_accession) - 1) // 10000)::INT
+         AS part
+FROM filed"""
