@@ -623,3 +623,49 @@ SELECT study_accession, sample_name, run_accession AS run_prefix, prep_type, pre
        ((row_number() OVER (PARTITION BY study_accession, prep_file ORDER BY report_line, run_accession) - 1) // 10000)::INT
          AS part
 FROM filed"""
+
+_NAME_CHILD = "<([A-Za-z_][A-Za-z0-9_.-]*)>([^<]*)</[A-Za-z_][A-Za-z0-9_.-]*>"
+
+_SAMPLE_ITEMS_CTE = f"""samples AS ({_usable_sql('sample', 'SAMPLE_SET', 'SAMPLE')}),
+sample_parts AS (
+  SELECT accession,
+         regexp_extract_all(xml, '(?s)<TITLE>([^<]*)</TITLE>', 1)[1:1] AS titles,
+         regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 1) AS name_tags,
+         regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 2) AS name_values,
+         regexp_extract_all(xml, '(?s)<SAMPLE_ATTRIBUTE>(.*?)</SAMPLE_ATTRIBUTE>', 1) AS attrs
+  FROM samples),
+sample_lists AS (
+  SELECT accession, list_concat(
+    list_transform(titles, lambda t: {{'field': 'sample_title_specific', 'value': {_decode_sql('t')}}}),
+    list_transform(list_zip(name_tags, name_values), lambda z: {{'field': {scrub_sql('lower(z[1])')},
+                                                                 'value': {_decode_sql('z[2]')}}}),
+    list_transform(attrs, lambda b: {{
+      'field': {scrub_sql("lower(" + _decode_sql("regexp_extract(b, '(?s)<TAG>([^<]*)</TAG>', 1)") + ")")},
+      'value': CASE WHEN contains(b, '<VALUE>') THEN {_decode_sql("regexp_extract(b, '(?s)<VALUE>([^<]*)</VALUE>', 1)")}
+                    ELSE 'not provided' END}})) AS items
+  FROM sample_parts),
+sample_items AS (
+  SELECT accession, unnest(range(len(items)))::INT AS pos, unnest(items) AS item FROM sample_lists),
+sample_attrs AS (SELECT accession, pos, item.field AS field, item.value AS value FROM sample_items)"""
+
+SAMPLE_ITEMS_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+SELECT accession, pos, field, value, 'sample' AS level FROM sample_attrs"""
+
+HOST_FIELDS_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+SELECT field, count(DISTINCT accession) AS n_samples FROM sample_attrs WHERE regexp_matches(field, '^host') GROUP BY 1"""
+
+WIDE_SAMPLE_SHEET_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+SELECT s.accession,
+  {", ".join(f"arg_max(a.value, a.pos) FILTER (WHERE a.field = '{f}') AS {f}" for f in PIVOT_FIELDS)}
+FROM samples s LEFT JOIN sample_attrs a USING (accession) GROUP BY s.accession"""
+
+SAMPLE_TYPES_SQL = f"""WITH {_SAMPLE_ITEMS_CTE},
+lookup AS ({TYPE_LOOKUP_SQL}),
+own AS (SELECT accession,
+               {", ".join(f"arg_max(value, pos) FILTER (WHERE field = '{f}') AS {f}"
+                          for f in ["sample_type", "empo_1", "empo_2", "empo_3"])}
+        FROM sample_attrs GROUP BY accession)
+SELECT o.accession, o.sample_type, l.simple_sample_type,
+       coalesce(o.empo_1, l.empo_1) AS qiita_empo_1, coalesce(o.empo_2, l.empo_2) AS qiita_empo_2,
+       coalesce(o.empo_3, l.empo_3) AS qiita_empo_3
+FROM own o LEFT JOIN lookup l USING (sample_type) WHERE o.sample_type IS NOT NULL"""
