@@ -517,15 +517,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY study_accession, secondary_sampl
                                    ORDER BY report_line, run_accession) AS rn FROM runs)
 WHERE rn = 1"""
 
-SAMPLE_NAMES_SQL = f"""WITH {RUNS_CTE},
-per_study AS (SELECT study_accession, count(*) AS n_runs, count(DISTINCT secondary_sample_accession) AS n_samples,
-                     count(DISTINCT library_name) AS n_libraries FROM runs GROUP BY 1)
-SELECT run_accession, study_accession,
-  CASE WHEN n_runs > 1 AND n_samples = 1 AND n_libraries > 1 AND library_name IS NOT NULL
-         THEN replace({scrub_sql('library_name')}, '_', '.')
-       WHEN n_runs > 1 AND n_samples = 1 THEN secondary_sample_accession || '.' || run_accession
-       ELSE secondary_sample_accession END AS sample_name
-FROM runs JOIN per_study USING (study_accession)"""
+NAMES_CTE = f"""per_study AS (
+  SELECT study_accession, count(*) AS n_runs, count(DISTINCT secondary_sample_accession) AS n_samples,
+         count(DISTINCT library_name) AS n_libraries FROM runs GROUP BY 1),
+names AS (
+  SELECT run_accession, study_accession,
+    CASE WHEN n_runs > 1 AND n_samples = 1 AND n_libraries > 1 AND library_name IS NOT NULL
+           THEN replace({scrub_sql('library_name')}, '_', '.')
+         WHEN n_runs > 1 AND n_samples = 1 THEN secondary_sample_accession || '.' || run_accession
+         ELSE secondary_sample_accession END AS sample_name
+  FROM runs JOIN per_study USING (study_accession))"""
+
+SAMPLE_NAMES_SQL = f"""WITH {RUNS_CTE}, {NAMES_CTE}
+SELECT run_accession, study_accession, sample_name FROM names"""
 
 DOWNLOAD_MANIFEST_SQL = f"""WITH {RUNS_CTE},
 pieces AS (SELECT run_accession, list_filter(string_split(fastq_ftp, ';'), lambda p: p <> '') AS lst
@@ -559,19 +563,65 @@ GROUP BY study_accession, step, filter, value, study_left_empty"""
 
 
 def _decode_sql(expr: str) -> str:
+    """Nested ``replace`` calls decoding the five XML entities, ampersand last."""
     for old, new in [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "''"), ("&amp;", "&")]:
         expr = f"replace({expr}, '{old}', '{new}')"
     return expr
 
 
-def _usable_sql(kind: str, root: str, entity: str) -> str:
-    return (f"""SELECT accession, arg_max(xml, fetched_at) AS xml FROM xml_documents
+def _usable_cte(name: str, kind: str, root: str, entity: str) -> str:
+    """Latest-fetched body per accession among bodies that hold a complete document."""
+    return (f"""{name} AS (
+  SELECT accession, arg_max(xml, fetched_at) AS xml FROM xml_documents
   WHERE doc_kind = '{kind}' AND regexp_matches(xml,
     '(?s)^\\s*(<\\?xml[^>]*\\?>\\s*)?<{root}[^>]*>.*<{entity}[ >].*</{entity}>\\s*</{root}>\\s*$')
-  GROUP BY accession""")
+  GROUP BY accession)""")
 
 
-_PREP_TYPE_SQL = """CASE WHEN library_strategy IN ('AMPLICON', 'OTHER') THEN
+def _attribute_item(block: str) -> str:
+    """SQL lambda body turning one TAG/VALUE block into a ``{field, value}`` struct."""
+    tag = _decode_sql(f"regexp_extract({block}, '(?s)<TAG>([^<]*)</TAG>', 1)")
+    value = _decode_sql(f"regexp_extract({block}, '(?s)<VALUE>([^<]*)</VALUE>', 1)")
+    return (f"{{'field': {scrub_sql('lower(' + tag + ')')}, "
+            f"'value': CASE WHEN contains({block}, '<VALUE>') THEN {value} ELSE 'not provided' END}}")
+
+
+EXPERIMENTS_CTE = _usable_cte("experiments", "experiment", "EXPERIMENT_SET", "EXPERIMENT")
+SAMPLES_CTE = _usable_cte("samples", "sample", "SAMPLE_SET", "SAMPLE")
+
+#: Items of experiment documents: title, then attributes, numbered from 0.
+EXPERIMENT_ATTRS_CTE = f"""exp_lists AS (
+  SELECT accession, list_concat(
+    list_transform(regexp_extract_all(xml, '(?s)<TITLE>([^<]*)</TITLE>', 1)[1:1],
+                   lambda t: {{'field': 'experiment_title_specific', 'value': {_decode_sql('t')}}}),
+    list_transform(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1),
+                   lambda b: {_attribute_item('b')})) AS items
+  FROM experiments),
+exp_attrs AS (SELECT accession, unnest(range(len(items)))::INT AS pos, unnest(items).field AS field,
+                     unnest(items).value AS value FROM exp_lists)"""
+
+_NAME_CHILD = "<([A-Za-z_][A-Za-z0-9_.-]*)>([^<]*)</[A-Za-z_][A-Za-z0-9_.-]*>"
+
+#: Items of sample documents: title, SAMPLE_NAME children, attributes, numbered from 0.
+SAMPLE_ATTRS_CTE = f"""sample_lists AS (
+  SELECT accession, list_concat(
+    list_transform(regexp_extract_all(xml, '(?s)<TITLE>([^<]*)</TITLE>', 1)[1:1],
+                   lambda t: {{'field': 'sample_title_specific', 'value': {_decode_sql('t')}}}),
+    list_transform(list_zip(
+        regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 1),
+        regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 2)),
+                   lambda z: {{'field': {scrub_sql('lower(z[1])')}, 'value': {_decode_sql('z[2]')}}}),
+    list_transform(regexp_extract_all(xml, '(?s)<SAMPLE_ATTRIBUTE>(.*?)</SAMPLE_ATTRIBUTE>', 1),
+                   lambda b: {_attribute_item('b')})) AS items
+  FROM samples),
+sample_attrs AS (SELECT accession, unnest(range(len(items)))::INT AS pos, unnest(items).field AS field,
+                        unnest(items).value AS value FROM sample_lists)"""
+
+TARGET_GENES_CTE = """target_genes AS (
+  SELECT accession AS experiment_accession, arg_max(value, pos) AS target_gene
+  FROM exp_attrs WHERE field = 'target_gene' GROUP BY 1)"""
+
+PREP_TYPE_EXPR = """CASE WHEN library_strategy IN ('AMPLICON', 'OTHER') THEN
     CASE WHEN target_gene IN ('16S', '16S rRNA', '16S rDNA', '16S RNA', '16S DNA', '16S ') THEN '16S'
          WHEN target_gene IN ('18S', '18S rRNA', '18S rDNA', '18S RNA', '18S DNA', '18S ') THEN '18S'
          WHEN target_gene IN ('ITS', 'ITS1', 'ITS2', 'ITS ') THEN 'ITS' ELSE 'AMBIGIOUS' END
@@ -579,87 +629,102 @@ _PREP_TYPE_SQL = """CASE WHEN library_strategy IN ('AMPLICON', 'OTHER') THEN
   WHEN library_strategy IN ('WXS', 'RNA-Seq', 'miRNA-Seq', 'ncRNA-Seq') THEN 'Metatranscriptomic'
   WHEN library_strategy = 'Bisulfite-Seq' THEN 'Metgenomic' ELSE 'AMBIGIOUS' END"""
 
-_TARGET_GENES_CTE = f"""experiments AS ({_usable_sql('experiment', 'EXPERIMENT_SET', 'EXPERIMENT')}),
-exp_blocks AS (SELECT accession, unnest(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1)) AS b,
-                      unnest(range(len(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1)))) AS pos
-               FROM experiments),
-exp_items AS (SELECT accession, pos, {scrub_sql("lower(" + _decode_sql("regexp_extract(b, '(?s)<TAG>([^<]*)</TAG>', 1)") + ")")} AS field,
-                     CASE WHEN contains(b, '<VALUE>') THEN {_decode_sql("regexp_extract(b, '(?s)<VALUE>([^<]*)</VALUE>', 1)")}
-                          ELSE 'not provided' END AS value
-              FROM exp_blocks),
-target_genes AS (SELECT accession AS experiment_accession, arg_max(value, pos) AS target_gene
-                 FROM exp_items WHERE field = 'target_gene' GROUP BY 1)"""
-
-PREP_TYPES_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE}
-SELECT run_accession, library_strategy, target_gene, {_PREP_TYPE_SQL} AS prep_type
+
+def _prep_files(part_size: int) -> str:
+    """Prep file and part over ``typed`` rows (study, sample_name, run, report_line, prep_type)."""
+    return f"""filed AS (
+  SELECT *, prep_type || '_' || (row_number() OVER (PARTITION BY study_accession, prep_type, sample_name
+                                                   ORDER BY report_line, run_accession) - 1) AS prep_file
+  FROM typed),
+parted AS (
+  SELECT *, ((row_number() OVER (PARTITION BY study_accession, prep_file
+                                 ORDER BY report_line, run_accession) - 1) // {part_size})::INT AS part
+  FROM filed)"""
+
+
+#: Accepted runs of an import: Illumina, both documents usable, named, typed and filed.
+ACCEPTED_CTE = f"""typed AS (
+  SELECT r.study_accession, n.sample_name, r.run_accession, r.report_line, r.library_strategy, t.target_gene,
+         {PREP_TYPE_EXPR.replace("library_strategy", "r.library_strategy").replace("target_gene", "t.target_gene")}
+           AS prep_type
+  FROM runs r JOIN names n USING (run_accession)
+  LEFT JOIN target_genes t ON t.experiment_accession = r.experiment_accession
+  WHERE lower(r.instrument_platform) IN ('illumina')
+    AND r.secondary_sample_accession IN (SELECT accession FROM samples)
+    AND r.experiment_accession IN (SELECT accession FROM experiments)),
+{_prep_files(10000)},
+accepted AS (SELECT study_accession, sample_name, run_accession AS run_prefix, prep_type, prep_file, part FROM parted)"""
+
+_REPORT_FIELDS = [
+    ("run_accession", "run_accession"), ("study_accession", "study_accession"),
+    ("row_ord", "CAST(report_line AS VARCHAR)"), ("sample_accession", "secondary_sample_accession"),
+    ("experiment_accession", "experiment_accession"), ("platform", "instrument_platform"),
+    ("instrument_model", "instrument_model"), ("library_strategy", "library_strategy"),
+    ("library_source", "library_source"), ("library_layout", "library_layout"), ("library_name", "library_name"),
+    ("scientific_name", "scientific_name"), ("fastq_ftp", "fastq_ftp"), ("run_prefix", "run_accession"),
+    ("ebi_import", "'TRUE'")]
+
+_PROTECT = ("CASE WHEN field IN ('study_id', 'sample_name', 'run_prefix', 'prep_file') "
+            "THEN 'orig_' || field ELSE field END")
+
+#: Final field values of runs with both documents: report, then experiment, then sample items.
+ENRICHED_CTE = f"""usable AS (
+  SELECT * FROM runs WHERE secondary_sample_accession IN (SELECT accession FROM samples)
+                       AND experiment_accession IN (SELECT accession FROM experiments)),
+report_items AS (
+  SELECT run_accession, unnest([{", ".join("'" + f + "'" for f, _ in _REPORT_FIELDS)}]) AS field,
+         unnest([{", ".join(e for _, e in _REPORT_FIELDS)}]) AS value, 'report' AS source, 0 AS lvl,
+         unnest(range({len(_REPORT_FIELDS)})) AS pos
+  FROM usable),
+items AS (
+  SELECT * FROM report_items
+  UNION ALL SELECT u.run_accession, {_PROTECT}, e.value, 'prep', 1, e.pos
+            FROM usable u JOIN exp_attrs e ON e.accession = u.experiment_accession
+  UNION ALL SELECT u.run_accession, {_PROTECT}, a.value, 'sample', 2, a.pos
+            FROM usable u JOIN sample_attrs a ON a.accession = u.secondary_sample_accession),
+enriched AS (
+  SELECT run_accession, field, arg_max({{'value': value, 'source': source}}, lvl * 1000000 + pos) AS w
+  FROM items GROUP BY ALL)"""
+
+_IMPORT_CTES = (f"{RUNS_CTE}, {EXPERIMENTS_CTE}, {EXPERIMENT_ATTRS_CTE}, {TARGET_GENES_CTE}, "
+                f"{SAMPLES_CTE}, {SAMPLE_ATTRS_CTE}, {NAMES_CTE}")
+
+#: Enriched fields of the accepted runs.
+FIELDS_CTE = f"""{ACCEPTED_CTE}, {ENRICHED_CTE},
+fields AS (SELECT a.study_accession, a.run_prefix AS run_accession, a.prep_type, e.field, e.w.value AS value,
+                  e.w.source AS source
+           FROM accepted a JOIN enriched e ON e.run_accession = a.run_prefix)"""
+
+PREP_TYPES_SQL = f"""WITH {RUNS_CTE}, {EXPERIMENTS_CTE}, {EXPERIMENT_ATTRS_CTE}, {TARGET_GENES_CTE}
+SELECT run_accession, library_strategy, target_gene, {PREP_TYPE_EXPR} AS prep_type
 FROM runs LEFT JOIN target_genes USING (experiment_accession)"""
 
-ILLUMINA_PREP_FILES_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE},
+ILLUMINA_PREP_FILES_SQL = f"""WITH {RUNS_CTE}, {EXPERIMENTS_CTE}, {EXPERIMENT_ATTRS_CTE}, {TARGET_GENES_CTE},
 typed AS (SELECT study_accession, secondary_sample_accession AS sample_name, run_accession, report_line,
-                 {_PREP_TYPE_SQL} AS prep_type
+                 {PREP_TYPE_EXPR} AS prep_type
           FROM runs LEFT JOIN target_genes USING (experiment_accession)
           WHERE lower(instrument_platform) = 'illumina'),
-filed AS (SELECT *, prep_type || '_' || (row_number() OVER (PARTITION BY study_accession, prep_type, sample_name
-                                                             ORDER BY report_line, run_accession) - 1) AS prep_file
-          FROM typed)
-SELECT study_accession, sample_name, run_accession AS run_prefix, prep_file,
-       ((row_number() OVER (PARTITION BY study_accession, prep_file ORDER BY report_line, run_accession) - 1) // 250)::INT
-         AS part
-FROM filed"""
-
-ACCEPTED_RUNS_SQL = f"""WITH {RUNS_CTE}, {_TARGET_GENES_CTE},
-samples AS ({_usable_sql('sample', 'SAMPLE_SET', 'SAMPLE')}),
-names AS ({SAMPLE_NAMES_SQL.replace("WITH " + RUNS_CTE + ",", "WITH")}),
-typed AS (SELECT r.study_accession, n.sample_name, r.run_accession, r.report_line,
-                 {_PREP_TYPE_SQL.replace("library_strategy", "r.library_strategy")} AS prep_type
-          FROM runs r JOIN names n USING (run_accession) LEFT JOIN target_genes USING (experiment_accession)
-          WHERE lower(r.instrument_platform) IN ('illumina')
-            AND r.secondary_sample_accession IN (SELECT accession FROM samples)
-            AND r.experiment_accession IN (SELECT accession FROM experiments)),
-filed AS (SELECT *, prep_type || '_' || (row_number() OVER (PARTITION BY study_accession, prep_type, sample_name
-                                                             ORDER BY report_line, run_accession) - 1) AS prep_file
-          FROM typed)
-SELECT study_accession, sample_name, run_accession AS run_prefix, prep_type, prep_file,
-       ((row_number() OVER (PARTITION BY study_accession, prep_file ORDER BY report_line, run_accession) - 1) // 10000)::INT
-         AS part
-FROM filed"""
+{_prep_files(250)}
+SELECT study_accession, sample_name, run_accession AS run_prefix, prep_file, part FROM parted"""
 
-_NAME_CHILD = "<([A-Za-z_][A-Za-z0-9_.-]*)>([^<]*)</[A-Za-z_][A-Za-z0-9_.-]*>"
+ACCEPTED_RUNS_SQL = f"""WITH {_IMPORT_CTES}, {ACCEPTED_CTE}
+SELECT * FROM accepted"""
 
-_SAMPLE_ITEMS_CTE = f"""samples AS ({_usable_sql('sample', 'SAMPLE_SET', 'SAMPLE')}),
-sample_parts AS (
-  SELECT accession,
-         regexp_extract_all(xml, '(?s)<TITLE>([^<]*)</TITLE>', 1)[1:1] AS titles,
-         regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 1) AS name_tags,
-         regexp_extract_all(regexp_extract(xml, '(?s)<SAMPLE_NAME>(.*?)</SAMPLE_NAME>', 1), '{_NAME_CHILD}', 2) AS name_values,
-         regexp_extract_all(xml, '(?s)<SAMPLE_ATTRIBUTE>(.*?)</SAMPLE_ATTRIBUTE>', 1) AS attrs
-  FROM samples),
-sample_lists AS (
-  SELECT accession, list_concat(
-    list_transform(titles, lambda t: {{'field': 'sample_title_specific', 'value': {_decode_sql('t')}}}),
-    list_transform(list_zip(name_tags, name_values), lambda z: {{'field': {scrub_sql('lower(z[1])')},
-                                                                 'value': {_decode_sql('z[2]')}}}),
-    list_transform(attrs, lambda b: {{
-      'field': {scrub_sql("lower(" + _decode_sql("regexp_extract(b, '(?s)<TAG>([^<]*)</TAG>', 1)") + ")")},
-      'value': CASE WHEN contains(b, '<VALUE>') THEN {_decode_sql("regexp_extract(b, '(?s)<VALUE>([^<]*)</VALUE>', 1)")}
-                    ELSE 'not provided' END}})) AS items
-  FROM sample_parts),
-sample_items AS (
-  SELECT accession, unnest(range(len(items)))::INT AS pos, unnest(items) AS item FROM sample_lists),
-sample_attrs AS (SELECT accession, pos, item.field AS field, item.value AS value FROM sample_items)"""
-
-SAMPLE_ITEMS_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+EXPERIMENT_ITEMS_SQL = f"""WITH {EXPERIMENTS_CTE}, {EXPERIMENT_ATTRS_CTE}
+SELECT accession, pos, field, value, 'prep' AS level FROM exp_attrs"""
+
+SAMPLE_ITEMS_SQL = f"""WITH {SAMPLES_CTE}, {SAMPLE_ATTRS_CTE}
 SELECT accession, pos, field, value, 'sample' AS level FROM sample_attrs"""
 
-HOST_FIELDS_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+HOST_FIELDS_SQL = f"""WITH {SAMPLES_CTE}, {SAMPLE_ATTRS_CTE}
 SELECT field, count(DISTINCT accession) AS n_samples FROM sample_attrs WHERE regexp_matches(field, '^host') GROUP BY 1"""
 
-WIDE_SAMPLE_SHEET_SQL = f"""WITH {_SAMPLE_ITEMS_CTE}
+WIDE_SAMPLE_SHEET_SQL = f"""WITH {SAMPLES_CTE}, {SAMPLE_ATTRS_CTE}
 SELECT s.accession,
   {", ".join(f"arg_max(a.value, a.pos) FILTER (WHERE a.field = '{f}') AS {f}" for f in PIVOT_FIELDS)}
 FROM samples s LEFT JOIN sample_attrs a USING (accession) GROUP BY s.accession"""
 
-SAMPLE_TYPES_SQL = f"""WITH {_SAMPLE_ITEMS_CTE},
+SAMPLE_TYPES_SQL = f"""WITH {SAMPLES_CTE}, {SAMPLE_ATTRS_CTE},
 lookup AS ({TYPE_LOOKUP_SQL}),
 own AS (SELECT accession,
                {", ".join(f"arg_max(value, pos) FILTER (WHERE field = '{f}') AS {f}"
@@ -669,3 +734,22 @@ SELECT o.accession, o.sample_type, l.simple_sample_type,
        coalesce(o.empo_1, l.empo_1) AS qiita_empo_1, coalesce(o.empo_2, l.empo_2) AS qiita_empo_2,
        coalesce(o.empo_3, l.empo_3) AS qiita_empo_3
 FROM own o LEFT JOIN lookup l USING (sample_type) WHERE o.sample_type IS NOT NULL"""
+
+ENRICHED_RUNS_SQL = f"""WITH {_IMPORT_CTES}, {ENRICHED_CTE}
+SELECT run_accession, field, w.value AS value, w.source AS source FROM enriched"""
+
+SHEET_ROUTING_SQL = f"""WITH {_IMPORT_CTES}, {FIELDS_CTE}
+SELECT study_accession, field,
+       CASE WHEN field IN ({", ".join("'" + f + "'" for f in imp.PREP_FIELDS)}) OR bool_or(source = 'prep')
+            THEN 'prep' ELSE 'sample' END AS sheet
+FROM fields GROUP BY study_accession, field"""
+
+FILLED_FIELDS_SQL = f"""WITH {_IMPORT_CTES}, {FIELDS_CTE}
+SELECT study_accession, field, count(value) AS n_filled FROM fields GROUP BY ALL HAVING count(value) > 0"""
+
+AMPLICON_PLACEHOLDERS_SQL = f"""WITH {_IMPORT_CTES}, {FIELDS_CTE},
+wanted AS (SELECT study_accession, run_prefix AS run_accession,
+                  unnest(['target_gene', 'target_subfragment', 'primer']) AS field
+           FROM accepted WHERE prep_type IN ('16S', 'ITS', '18S'))
+SELECT w.run_accession, w.field, 'XXEBIXX' AS value FROM wanted w
+WHERE NOT EXISTS (SELECT 1 FROM fields f WHERE f.study_accession = w.study_accession AND f.field = w.field)"""
