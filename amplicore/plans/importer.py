@@ -753,3 +753,64 @@ wanted AS (SELECT study_accession, run_prefix AS run_accession,
            FROM accepted WHERE prep_type IN ('16S', 'ITS', '18S'))
 SELECT w.run_accession, w.field, 'XXEBIXX' AS value FROM wanted w
 WHERE NOT EXISTS (SELECT 1 FROM fields f WHERE f.study_accession = w.study_accession AND f.field = w.field)"""
+
+
+def _first_text_sql(body: str, tag: str) -> str:
+    return _decode_sql(f"regexp_extract_all({body}, '(?s)<{tag}>([^<]*)</{tag}>', 1)[1]")
+
+
+def _alias_sql(body: str, element: str) -> str:
+    double = f"regexp_extract_all({body}, '<{element}\\b[^>]*\\balias=\"([^\"]*)\"', 1)[1]"
+    single = f"regexp_extract_all({body}, '<{element}\\b[^>]*\\balias=''([^'']*)''', 1)[1]"
+    return _decode_sql(f"coalesce({double}, {single})")
+
+
+_STUDY_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<STUDY_SET[^>]*>.*<STUDY[ >].*</STUDY>\s*</STUDY_SET>\s*$"
+_PROJECT_PATTERN = r"(?s)^\s*(<\?xml[^>]*\?>\s*)?<PROJECT_SET[^>]*>.*<PROJECT[ >].*</PROJECT>\s*</PROJECT_SET>\s*$"
+_STUDY_FRAGMENT = r"(?s)(<STUDY[ >].*?</STUDY>)"
+
+#: Study and project documents: latest parseable body, a bare <STUDY> fragment cut from its line.
+STUDY_DOCS_CTE = f"""study_bodies AS (
+  SELECT accession, fetched_at,
+         CASE WHEN regexp_matches(xml, '{_STUDY_PATTERN}') THEN xml
+              WHEN regexp_extract(xml, '{_STUDY_FRAGMENT}', 1) <> ''
+                THEN regexp_extract(xml, '{_STUDY_FRAGMENT}', 1) END AS body
+  FROM xml_documents WHERE doc_kind = 'study'),
+study_docs AS (
+  SELECT accession, 'study' AS kind, arg_max(body, fetched_at) AS body FROM study_bodies
+  WHERE body IS NOT NULL GROUP BY accession
+  UNION ALL
+  SELECT accession, 'project', arg_max(xml, fetched_at) FROM xml_documents
+  WHERE doc_kind = 'project' AND regexp_matches(xml, '{_PROJECT_PATTERN}') GROUP BY accession),
+parsed_studies AS (
+  SELECT accession, kind,
+         CASE WHEN kind = 'study' THEN {_alias_sql('body', 'STUDY')} ELSE {_alias_sql('body', 'PROJECT')} END
+           AS alias,
+         {_first_text_sql('body', 'PRIMARY_ID')} AS primary_id,
+         {_first_text_sql('body', 'SECONDARY_ID')} AS secondary_id,
+         coalesce({_first_text_sql('body', 'STUDY_TITLE')}, {_first_text_sql('body', 'TITLE')}) AS title,
+         coalesce({_first_text_sql('body', 'STUDY_ABSTRACT')}, {_first_text_sql('body', 'ABSTRACT')}) AS abstract,
+         coalesce({_first_text_sql('body', 'STUDY_DESCRIPTION')}, {_first_text_sql('body', 'DESCRIPTION')})
+           AS description
+  FROM study_docs),
+study_ids AS (
+  SELECT a.study_accession, p.secondary_id AS study_id, s.secondary_id AS primary_ebi_id,
+         s.primary_id AS secondary_ebi_id
+  FROM (SELECT DISTINCT study_accession FROM run_reports) a
+  LEFT JOIN parsed_studies p ON p.kind = 'project' AND p.accession = a.study_accession
+  LEFT JOIN parsed_studies s ON s.kind = 'study' AND s.accession = p.secondary_id)"""
+
+STUDY_DOCUMENTS_SQL = f"""WITH {STUDY_DOCS_CTE}
+SELECT accession, kind, alias, primary_id, secondary_id, title, abstract, description FROM parsed_studies"""
+
+STUDY_IDS_SQL = f"""WITH {STUDY_DOCS_CTE}
+SELECT * FROM study_ids"""
+
+STUDY_CONFIG_FIELDS_SQL = f"""WITH {STUDY_DOCS_CTE}
+SELECT i.study_accession, coalesce(s.title, p.title, 'XXEBIXX') AS study_title,
+       coalesce(s.alias, p.alias, 'XXEBIXX') AS study_alias,
+       coalesce(s.abstract, p.description, 'XXEBIXX') AS study_abstract,
+       coalesce(s.description, 'XXEBIXX') AS study_description
+FROM study_ids i
+LEFT JOIN parsed_studies p ON p.kind = 'project' AND p.accession = i.study_accession
+LEFT JOIN parsed_studies s ON s.kind = 'study' AND s.accession = i.study_id"""
