@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from amplicore.operators import features as feat
 from amplicore.operators.sheets import tsv_cell, write_named_files
+from amplicore.plans.importer import SAMPLE_ATTRS_CTE, SAMPLES_CTE
 from amplicore.plans.sql_fragments import (
     CELLS_CTE, METADATA_CTE, SOURCES_CTE, TRACED_CTE, bool_sql, number_sql)
 from amplicore.session import output_dir
@@ -291,3 +292,14 @@ entries AS (SELECT t.table_id, t.sample_id, list(idx.i ORDER BY idx.i) AS indice
 SELECT l.table_id, l.sample_id, l.label, s.size, coalesce(e.indices, []::INT[]) AS indices,
        coalesce(e."values", []::DOUBLE[]) AS "values"
 FROM labelled l JOIN sizes s USING (table_id) LEFT JOIN entries e USING (table_id, sample_id)"""
+
+STACKED_SAMPLE_SHEETS_SQL = f"""WITH {METADATA_CTE},
+{SAMPLES_CTE}, {SAMPLE_ATTRS_CTE},
+wide AS (SELECT s.accession AS sample_name,
+                {", ".join(f"arg_max(a.value, a.pos) FILTER (WHERE a.field = '{f}') AS {f}"
+                           for f in ["sample_type", "host_subject_id", "age", "collection_date", "latitude",
+                                     "longitude", "sex"])}
+         FROM samples s LEFT JOIN sample_attrs a USING (accession) GROUP BY s.accession)
+SELECT sample_name, table_id, sample_type, host_subject_id, age, collection_date FROM md
+UNION ALL BY NAME
+SELECT * FROM wide"""

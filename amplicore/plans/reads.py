@@ -370,3 +370,13 @@ result AS (
 SELECT *, non_human_reads::DOUBLE / nullif(raw_reads, 0) AS frac_non_human_from_raw,
        non_human_reads::DOUBLE / nullif(post_qc_reads, 0) AS frac_non_human_from_qc
 FROM result"""
+
+FASTQ_FILE_COUNTS_SQL = _SCREEN_CTES + """,
+records AS (
+  SELECT run_accession, 'post_qc' AS stage, greatest(mate, 1) AS mate FROM filtered
+  UNION ALL
+  SELECT f.run_accession, 'non_human', greatest(f.mate, 1) FROM filtered f
+  JOIN screened s USING (run_accession, mate, record_no))
+SELECT run_accession || '.R' || mate || CASE WHEN stage = 'post_qc' THEN '.fastp' ELSE '.filtered' END || '.fastq.gz'
+         AS file_name, run_accession, stage, mate::INT AS mate, count(*) AS n_records
+FROM records GROUP BY ALL"""
