@@ -221,12 +221,14 @@ class StudyImport:
         prep_fields = self.routing.where(F.col("sheet") == "prep").select("study_accession", "field")
         runs = self.accepted.select("run_accession", "study_accession", "prep_file", "part",
                                     "run_prefix", "sample_name", "row_ord")
-        values = (self.enriched.select("run_accession", "field", "value")
-                  .unionByName(self.placeholders))
+        values = self.enriched.select("run_accession", "field", "value")
         cells = (runs.join(values, "run_accession")
                  .join(prep_fields, ["study_accession", "field"], "left_semi"))
+        # placeholders stand for prep fields the whole study lacks, so they are not routed
+        placeholders = runs.join(self.placeholders, "run_accession")
         name_cells = runs.withColumn("field", F.lit("sample_name")).withColumn("value", F.col("sample_name"))
-        return cells.unionByName(name_cells).where(F.col("value").isNotNull())
+        return (cells.unionByName(placeholders).unionByName(name_cells)
+                .where(F.col("value").isNotNull()))
 
 
 # ------------------------------------------------------------------ staging
@@ -814,3 +816,21 @@ SELECT i.study_accession, coalesce(s.title, p.title, 'XXEBIXX') AS study_title,
 FROM study_ids i
 LEFT JOIN parsed_studies p ON p.kind = 'project' AND p.accession = i.study_accession
 LEFT JOIN parsed_studies s ON s.kind = 'study' AND s.accession = i.study_id"""
+
+
+PREP_SHEET_CELLS_SQL = f"""WITH {_IMPORT_CTES}, {FIELDS_CTE},
+routing AS (SELECT study_accession, field FROM fields GROUP BY study_accession, field
+            HAVING field IN ({", ".join("'" + f + "'" for f in imp.PREP_FIELDS)}) OR bool_or(source = 'prep')),
+wanted AS (SELECT study_accession, run_prefix AS run_accession,
+                  unnest(['target_gene', 'target_subfragment', 'primer']) AS field
+           FROM accepted WHERE prep_type IN ('16S', 'ITS', '18S')),
+placeholders AS (SELECT w.run_accession, w.field, 'XXEBIXX' AS value FROM wanted w
+                 WHERE NOT EXISTS (SELECT 1 FROM fields f WHERE f.study_accession = w.study_accession
+                                   AND f.field = w.field)),
+cells AS (
+  SELECT f.run_accession, f.field, f.value FROM fields f
+  JOIN routing r ON r.study_accession = f.study_accession AND r.field = f.field
+  UNION ALL SELECT run_accession, field, value FROM placeholders
+  UNION ALL SELECT run_prefix, 'sample_name', sample_name FROM accepted)
+SELECT a.study_accession, a.prep_file, a.part, a.run_prefix, a.sample_name, c.field, c.value
+FROM cells c JOIN accepted a ON a.run_prefix = c.run_accession WHERE c.value IS NOT NULL"""
