@@ -834,3 +834,26 @@ cells AS (
   UNION ALL SELECT run_prefix, 'sample_name', sample_name FROM accepted)
 SELECT a.study_accession, a.prep_file, a.part, a.run_prefix, a.sample_name, c.field, c.value
 FROM cells c JOIN accepted a ON a.run_prefix = c.run_accession WHERE c.value IS NOT NULL"""
+
+_RAW_TAG = _decode_sql("regexp_extract(b, '(?s)<TAG>([^<]*)</TAG>', 1)")
+
+#: Raw attribute tags of the usable sample and experiment documents.
+RAW_TAGS_CTE = f"""{SAMPLES_CTE}, {EXPERIMENTS_CTE},
+sample_tags AS (SELECT DISTINCT {_RAW_TAG} AS tag FROM (
+  SELECT unnest(regexp_extract_all(xml, '(?s)<SAMPLE_ATTRIBUTE>(.*?)</SAMPLE_ATTRIBUTE>', 1)) AS b FROM samples)),
+experiment_tags AS (SELECT DISTINCT {_RAW_TAG} AS tag FROM (
+  SELECT unnest(regexp_extract_all(xml, '(?s)<EXPERIMENT_ATTRIBUTE>(.*?)</EXPERIMENT_ATTRIBUTE>', 1)) AS b
+  FROM experiments))"""
+
+SCRUBBED_TAGS_SQL = f"""WITH {RAW_TAGS_CTE}
+SELECT tag, {scrub_sql('tag')} AS once, {scrub_sql(scrub_sql('tag'))} AS twice
+FROM (SELECT tag FROM sample_tags UNION SELECT tag FROM experiment_tags)"""
+
+_SPLIT_CAPS = ("CASE WHEN array_to_string(regexp_extract_all(tag, '[A-Z][^A-Z]*'), '_') = '' THEN tag "
+               "ELSE array_to_string(regexp_extract_all(tag, '[A-Z][^A-Z]*'), '_') END")
+
+RUNINFO_HEADERS_SQL = f"""WITH {RAW_TAGS_CTE}
+SELECT tag, {_SPLIT_CAPS} AS split,
+       {scrub_sql(f"replace(replace(replace(replace(replace(lower({_SPLIT_CAPS}), 'i_d', 'id'), 's_r_a', 'sra'), 'e_b_i', 'ebi'), 's_r_r', 'srr'), 'm_b', 'mb')")}
+         AS header
+FROM sample_tags"""
