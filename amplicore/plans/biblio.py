@@ -149,3 +149,47 @@ per_page AS (
 SELECT name, year, sum(n) AS n FROM per_page GROUP BY ALL
 UNION ALL
 SELECT NULL AS name, year, sum(n) AS n FROM per_page GROUP BY year"""
+
+
+def _text_sql(fragment: str) -> str:
+    """Visible text of an HTML fragment: tags removed, entities decoded, U+00A0 as space, trimmed."""
+    stripped = f"regexp_replace({fragment}, '<[^>]*>', '', 'g')"
+    for old, new in [("&nbsp;", " "), ("\u00a0", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
+                     ("&#39;", "''"), ("&#x27;", "''"), ("&apos;", "''"), ("&amp;", "&")]:
+        stripped = f"replace({stripped}, '{old}', '{new}')"
+    return f"trim({stripped})"
+
+
+def _number_sql(text: str) -> str:
+    return f"TRY_CAST(regexp_extract_all({text}, '(-?[0-9]+)', 1)[1] AS BIGINT)"
+
+
+_PROFILE_PAGES_CTE = """profile_pages AS (
+  SELECT url, max(fetched_at) AS fetched_at, arg_max(html, fetched_at) AS html FROM web_pages
+  WHERE contains(url, 'citations?user=') GROUP BY url),
+first_pages AS (
+  SELECT regexp_extract(url, '[?&]user=([^&#]*)', 1) AS author_id, arg_max(html, fetched_at) AS html
+  FROM profile_pages WHERE contains(url, 'cstart=0') GROUP BY 1)"""
+
+CITES_PER_YEAR_SQL = f"""WITH {_PROFILE_PAGES_CTE},
+bars AS (SELECT author_id,
+                regexp_extract_all(html, '(?s)<[a-z]+[^>]*class="gsc_g_t"[^>]*>(.*?)</[a-z]+>', 1) AS years,
+                regexp_extract_all(html, '(?s)<[a-z]+[^>]*class="gsc_g_al"[^>]*>(.*?)</[a-z]+>', 1) AS counts
+         FROM first_pages),
+pairs AS (SELECT author_id, unnest(years[1:least(len(years), len(counts))]) AS y,
+                 unnest(counts[1:least(len(years), len(counts))]) AS c FROM bars)
+SELECT author_id, {_number_sql(_text_sql('y'))}::INT AS year, {_number_sql(_text_sql('c'))} AS n FROM pairs"""
+
+PROFILE_PUBLICATIONS_SQL = f"""WITH {_PROFILE_PAGES_CTE},
+rows AS (SELECT regexp_extract(url, '[?&]user=([^&#]*)', 1) AS author_id, url,
+                unnest(regexp_extract_all(html, '(?s)<tr[^>]*class="gsc_a_tr"[^>]*>(.*?)</tr>', 1)) AS r
+         FROM profile_pages),
+pubs AS (SELECT author_id, url, regexp_extract(r, 'citation_for_view=([^&"''#]+)', 1) AS pub_id,
+                {_text_sql("regexp_extract(r, '(?s)<a[^>]*class=\"gsc_a_at\"[^>]*>(.*?)</a>', 1)")} AS title,
+                {_number_sql(_text_sql("regexp_extract(r, '(?s)<a[^>]*class=\"gsc_a_ac[^\"]*\"[^>]*>(.*?)</a>', 1)"))}
+                  AS citedby,
+                {_number_sql(_text_sql("regexp_extract(r, '(?s)<span[^>]*class=\"gsc_a_h[^\"]*\"[^>]*>(.*?)</span>', 1)"))}::INT
+                  AS year
+         FROM rows)
+SELECT author_id, pub_id, arg_min(title, url) AS title, arg_min(citedby, url) AS citedby, arg_min(year, url) AS year
+FROM pubs WHERE pub_id <> '' GROUP BY author_id, pub_id"""
