@@ -193,3 +193,41 @@ pubs AS (SELECT author_id, url, regexp_extract(r, 'citation_for_view=([^&"''#]+)
          FROM rows)
 SELECT author_id, pub_id, arg_min(title, url) AS title, arg_min(citedby, url) AS citedby, arg_min(year, url) AS year
 FROM pubs WHERE pub_id <> '' GROUP BY author_id, pub_id"""
+
+
+def _inner_sql(fragment: str, tag: str, name: str) -> str:
+    """Inner HTML of the first ``<tag>`` whose class holds ``name`` as a word, or null."""
+    return (f"regexp_extract_all({fragment}, "
+            f"'(?s)<{tag}[^>]*class=\"(?:[^\"]*\\s)?{name}(?:\\s[^\"]*)?\"[^>]*>(.*?)</{tag}>', 1)[1]")
+
+
+AUTHOR_CARDS_CTE = f"""search_pages AS (
+  SELECT url, arg_max(html, fetched_at) AS html FROM web_pages
+  WHERE contains(url, 'view_op=search_authors') GROUP BY url),
+split_pages AS (
+  SELECT url, regexp_split_to_array(html, '<div[^>]*class="(?:[^"]*\\s)?gsc_1usr(?:\\s[^"]*)?"[^>]*>') AS parts
+  FROM search_pages),
+raw_cards AS (
+  SELECT url, replace(regexp_extract(url, '[?&]mauthors=([^&#]*)', 1), '+', ' ') AS query,
+         unnest(parts[2:]) AS card, unnest(range(len(parts) - 1))::INT AS pos FROM split_pages),
+cards AS (
+  SELECT query, pos,
+         regexp_extract_all({_inner_sql('card', 'h3', 'gs_ai_name')}, 'user=([^&"''#]+)', 1)[1] AS author_id,
+         {_text_sql(_inner_sql('card', 'h3', 'gs_ai_name'))} AS name,
+         {_text_sql(_inner_sql('card', 'div', 'gs_ai_aff'))} AS affiliation,
+         replace({_text_sql(_inner_sql('card', 'div', 'gs_ai_eml'))}, 'Verified email at ', '@') AS email,
+         list_transform(regexp_extract_all(card, '(?s)<a[^>]*class="gs_ai_one_int"[^>]*>(.*?)</a>', 1),
+                        lambda t: {_text_sql('t')}) AS interests,
+         TRY_CAST(regexp_extract_all({_text_sql(_inner_sql('card', 'div', 'gs_ai_cby'))}, 'Cited by ([0-9]+)', 1)[1]
+                  AS BIGINT) AS citedby,
+         url
+  FROM raw_cards)"""
+
+AUTHOR_CARDS_SQL = f"""WITH {AUTHOR_CARDS_CTE}
+SELECT query, pos, author_id, name, affiliation, email, interests, citedby FROM cards"""
+
+MATCHED_AUTHORS_SQL = f"""WITH {AUTHOR_CARDS_CTE},
+names AS ({ROSTER_NAMES_SQL})
+SELECT n.name, arg_max(c.author_id, (c.pos, c.url)) AS author_id, arg_max(c.email, (c.pos, c.url)) AS email
+FROM names n JOIN cards c ON c.query = n.name
+WHERE contains(c.email, 'example.edu') GROUP BY n.name"""
