@@ -231,3 +231,44 @@ names AS ({ROSTER_NAMES_SQL})
 SELECT n.name, arg_max(c.author_id, (c.pos, c.url)) AS author_id, arg_max(c.email, (c.pos, c.url)) AS email
 FROM names n JOIN cards c ON c.query = n.name
 WHERE contains(c.email, 'example.edu') GROUP BY n.name"""
+
+RESULTS_CTE = f"""result_pages AS (
+  SELECT url, arg_max(html, fetched_at) AS html FROM web_pages WHERE contains(url, '/scholar?cites=') GROUP BY url),
+split_results AS (
+  SELECT url, regexp_split_to_array(html, '<div[^>]*class="(?:[^"]*\\s)?gs_ri(?:\\s[^"]*)?"[^>]*>') AS parts
+  FROM result_pages),
+blocks AS (SELECT url AS page_url, unnest(parts[2:]) AS b, unnest(range(len(parts) - 1))::INT AS pos
+           FROM split_results),
+results AS (
+  SELECT page_url, pos,
+         trim(regexp_replace({_text_sql(_inner_sql('b', 'h3', 'gs_rt'))}, '^\\s*\\[[^\\]]*\\]\\s*', '')) AS title,
+         {_text_sql("regexp_extract_all(" + _inner_sql('b', 'h3', 'gs_rt') + ", '<a[^>]*href=\"([^\"]*)\"', 1)[1]")}
+           AS url,
+         replace(split_part({_text_sql(_inner_sql('b', 'div', 'gs_a'))}, ' - ', 1), ', ', ' and ') AS authors,
+         {_text_sql(_inner_sql('b', 'div', 'gs_rs'))} AS abstract,
+         {_text_sql("regexp_extract_all(b, '<a[^>]*href=\"([^\"]*)\"[^>]*>\\s*Import into BibTeX\\s*</a>', 1)[1]")}
+           AS bibtex_url,
+         TRY_CAST(regexp_extract_all(b, '<a[^>]*href="[^"]*cites=[^"]*"[^>]*>\\s*Cited by ([0-9]+)\\s*</a>', 1)[1]
+                  AS BIGINT) AS citedby,
+         regexp_extract_all(b, '<a[^>]*href="[^"]*cites=([^&#"]+)[^"]*"[^>]*>\\s*Cited by [0-9]+\\s*</a>', 1)[1]
+           AS cites_id
+  FROM blocks)"""
+
+SEARCH_RESULTS_SQL = f"""WITH {RESULTS_CTE}
+SELECT * FROM results"""
+
+CITATION_EDGES_SQL = f"""WITH {RESULTS_CTE}
+SELECT regexp_extract(page_url, 'cites=([^&#]+)', 1) AS cited_id, url AS citing_url,
+       arg_min(title, (page_url, pos)) AS citing_title
+FROM results GROUP BY 1, 2"""
+
+COAUTHOR_EDGES_SQL = f"""WITH {_PROFILE_PAGES_CTE},
+blocks AS (SELECT author_id,
+                  unnest(regexp_extract_all(html, '(?s)<div[^>]*class="gsc_rsb_a_desc"[^>]*>(.*?)</div>', 1)) AS b
+           FROM first_pages)
+SELECT DISTINCT author_id,
+       regexp_extract_all({_text_sql("regexp_extract_all(b, '<a[^>]*href=\"([^\"]*)\"', 1)[1]")}, 'user=([^&#]+)', 1)[1]
+         AS coauthor_id,
+       {_text_sql("regexp_extract_all(b, '(?s)<a[^>]*>(.*?)</a>', 1)[1]")} AS coauthor_name,
+       {_text_sql(_inner_sql('b', '[a-z]+', 'gsc_rsb_a_ext'))} AS coauthor_affiliation
+FROM blocks"""
