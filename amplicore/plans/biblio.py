@@ -168,7 +168,8 @@ _PROFILE_PAGES_CTE = """profile_pages AS (
   SELECT url, max(fetched_at) AS fetched_at, arg_max(html, fetched_at) AS html FROM web_pages
   WHERE contains(url, 'citations?user=') GROUP BY url),
 first_pages AS (
-  SELECT regexp_extract(url, '[?&]user=([^&#]*)', 1) AS author_id, arg_max(html, fetched_at) AS html
+  SELECT regexp_extract(url, '[?&]user=([^&#]*)', 1) AS author_id, arg_max(html, fetched_at) AS html,
+         arg_max(url, fetched_at) AS url
   FROM profile_pages WHERE contains(url, 'cstart=0') GROUP BY 1)"""
 
 CITES_PER_YEAR_SQL = f"""WITH {_PROFILE_PAGES_CTE},
@@ -272,3 +273,56 @@ SELECT DISTINCT author_id,
        {_text_sql("regexp_extract_all(b, '(?s)<a[^>]*>(.*?)</a>', 1)[1]")} AS coauthor_name,
        {_text_sql(_inner_sql('b', '[a-z]+', 'gsc_rsb_a_ext'))} AS coauthor_affiliation
 FROM blocks"""
+
+
+PROFILES_CTE = f"""{_PROFILE_PAGES_CTE}, {AUTHOR_CARDS_CTE},
+card_cites AS (SELECT author_id, max(citedby) AS card_citedby FROM cards GROUP BY 1),
+profile_cells AS (
+  SELECT author_id, url,
+         {_text_sql("regexp_extract_all(html, '(?s)<div[^>]*id=\"gsc_prf_in\"[^>]*>(.*?)</div>', 1)[1]")} AS name,
+         {_text_sql(_inner_sql('html', 'div', 'gsc_prf_il'))} AS affiliation,
+         list_transform(regexp_extract_all(html, '(?s)<a[^>]*class="(?:[^"]*\\s)?gsc_prf_inta(?:\\s[^"]*)?"[^>]*>(.*?)</a>', 1),
+                        lambda t: {_text_sql('t')}) AS interests,
+         list_transform(regexp_extract_all(html, '(?s)<td[^>]*class="gsc_rsb_std"[^>]*>(.*?)</td>', 1),
+                        lambda t: {_number_sql(_text_sql('t'))}) AS cells
+  FROM first_pages),
+profiles AS (
+  SELECT p.author_id, p.url, p.name, p.affiliation, p.interests,
+         CASE WHEN len(cells) > 0 THEN cells[1] ELSE c.card_citedby END AS citedby,
+         CASE WHEN len(cells) > 0 THEN cells[2] END AS citedby5y,
+         CASE WHEN len(cells) > 0 THEN cells[3] ELSE 0 END AS hindex,
+         CASE WHEN len(cells) > 0 THEN cells[4] ELSE 0 END AS hindex5y,
+         CASE WHEN len(cells) > 0 THEN cells[5] ELSE 0 END AS i10index,
+         CASE WHEN len(cells) > 0 THEN cells[6] ELSE 0 END AS i10index5y
+  FROM profile_cells p LEFT JOIN card_cites c USING (author_id))"""
+
+PROFILES_SQL = f"""WITH {PROFILES_CTE}
+SELECT author_id, name, affiliation, interests, citedby, citedby5y, hindex, hindex5y, i10index, i10index5y
+FROM profiles"""
+
+CITATION_TOTALS_SQL = f"""WITH {PROFILES_CTE}, yearly AS ({CITES_PER_YEAR_SQL})
+SELECT 'author_year' AS level, author_id, year, n FROM yearly
+UNION ALL SELECT 'author', author_id, NULL, citedby FROM profiles
+UNION ALL SELECT 'year', NULL, year, sum(n) FROM yearly GROUP BY year
+UNION ALL SELECT 'all', NULL, NULL, sum(citedby) FROM profiles"""
+
+PUBLICATION_TABLE_CTE = f"""{PROFILES_CTE},
+matched AS ({MATCHED_AUTHORS_SQL}),
+yearly AS ({CITES_PER_YEAR_SQL}),
+pubs AS ({PROFILE_PUBLICATIONS_SQL}),
+authors AS (SELECT author_id, arg_min(email, name) AS email FROM matched GROUP BY 1),
+n_pubs AS (SELECT author_id, count(*) AS n FROM pubs GROUP BY 1),
+years AS (SELECT author_id, map(list(year ORDER BY year), list(n ORDER BY year)) AS m FROM yearly
+          WHERE year BETWEEN 1970 AND 2021 AND n IS NOT NULL GROUP BY 1),
+publication_rows AS (
+  SELECT a.author_id, p.affiliation, a.email, array_to_string(p.interests, ', ') AS interests, p.url,
+         coalesce(np.n, 0) AS n_publications, p.citedby AS total_citations,
+         CASE WHEN p.author_id IS NOT NULL THEN coalesce(y.m, MAP {{}}::MAP(INTEGER, BIGINT)) END AS cites_by_year
+  FROM authors a LEFT JOIN profiles p USING (author_id) LEFT JOIN n_pubs np USING (author_id)
+  LEFT JOIN years y USING (author_id))"""
+
+PUBLICATION_TABLE_SQL = f"""WITH {PUBLICATION_TABLE_CTE}
+SELECT * FROM publication_rows"""
+
+FACULTY_REPORT_SQL = f"""WITH {PUBLICATION_TABLE_CTE}
+SELECT m.name, r.* FROM matched m JOIN publication_rows r USING (author_id)"""
