@@ -326,3 +326,44 @@ SELECT * FROM publication_rows"""
 
 FACULTY_REPORT_SQL = f"""WITH {PUBLICATION_TABLE_CTE}
 SELECT m.name, r.* FROM matched m JOIN publication_rows r USING (author_id)"""
+
+NEXT_PAGES_SQL = f"""WITH {_PROFILE_PAGES_CTE},
+buttons AS (SELECT url, regexp_extract_all(html, '<button[^>]*id="gsc_bpf_more"[^>]*>', 0)[1] AS tag FROM profile_pages),
+live AS (
+  SELECT url AS page_url,
+         regexp_extract(url, '^([a-zA-Z]+://[^/]+)', 1)
+           || replace(regexp_extract(tag, 'onclick="[^"]*location=''([^'']*)''', 1), '\\x26', '&') AS next_url
+  FROM buttons
+  WHERE tag IS NOT NULL AND NOT regexp_matches(tag, '\\bdisabled\\b')
+    AND regexp_extract(tag, 'onclick="[^"]*location=''([^'']*)''', 1) <> ''),
+saved AS (SELECT DISTINCT regexp_extract(url, '[?&]user=([^&#]*)', 1) AS u,
+                          regexp_extract(url, '[?&]cstart=([^&#]*)', 1) AS c
+          FROM web_pages WHERE contains(url, 'citations?user='))
+SELECT page_url, next_url, EXISTS (SELECT 1 FROM saved s WHERE s.u = regexp_extract(next_url, '[?&]user=([^&#]*)', 1)
+                                   AND s.c = regexp_extract(next_url, '[?&]cstart=([^&#]*)', 1)) AS collected
+FROM live"""
+
+
+def _field_sql(label: str) -> str:
+    """Raw HTML of the value labelled ``label`` on a detail page, or null."""
+    return (f"regexp_extract_all(html, '(?s)<div[^>]*class=\"gsc_vcd_field\"[^>]*>\\s*{label}\\s*</div>\\s*"
+            f"<div[^>]*class=\"gsc_vcd_value\"[^>]*>(.*?)</div>', 1)[1]")
+
+
+PUBLICATION_DETAILS_SQL = f"""WITH details AS (
+  SELECT url, arg_max(html, fetched_at) AS html FROM web_pages WHERE contains(url, 'view_op=view_citation') GROUP BY url)
+SELECT replace(regexp_extract(url, '[?&]citation_for_view=([^&#]*)', 1), '&amp;', '&') AS pub_id,
+       {_text_sql("regexp_extract_all(html, '(?s)<div[^>]*id=\"gsc_vcd_title\"[^>]*>(.*?)</div>', 1)[1]")} AS title,
+       {_text_sql("regexp_extract_all(html, '<a[^>]*class=\"gsc_vcd_title_link\"[^>]*href=\"([^\"]*)\"', 1)[1]")} AS url,
+       {_text_sql("regexp_extract_all(" + _inner_sql('html', 'div', 'gsc_vcd_title_ggi') + ", '<a[^>]*href=\"([^\"]*)\"', 1)[1]")}
+         AS eprint,
+       replace({_text_sql(_field_sql('Authors'))}, ', ', ' and ') AS author,
+       {_text_sql(_field_sql('Journal'))} AS journal, {_text_sql(_field_sql('Volume'))} AS volume,
+       {_text_sql(_field_sql('Issue'))} AS number, {_text_sql(_field_sql('Pages'))} AS pages,
+       {_text_sql(_field_sql('Publisher'))} AS publisher,
+       TRY_CAST(regexp_extract_all({_text_sql(_field_sql('Publication date'))}, '^([0-9]{{4}})', 1)[1] AS INTEGER) AS year,
+       CASE WHEN starts_with({_text_sql(_field_sql('Description'))}, 'Abstract')
+            THEN substr({_text_sql(_field_sql('Description'))}, 10) ELSE {_text_sql(_field_sql('Description'))} END
+         AS abstract,
+       regexp_extract_all({_field_sql('Total citations')}, 'cites=([^&"''#]+)', 1)[1] AS cites_id
+FROM details"""
