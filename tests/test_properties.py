@@ -76,3 +76,18 @@ def test_column_jobs_have_no_python_in_their_plans(spark, sf_tiny):
                 reads.trim_poly_g, reads.filter_reads, reads.file_stages, reads.keep_unmapped,
                 biblio.extract_author_cards, biblio.publication_details, biblio.patent_counts]:
         assert _python_nodes(job(spark, sf_tiny)) == [], job.__name__
+
+
+def test_sample_runs_exact_and_seeded(spark, sf_small):
+    runs = read_run_reports(read_table(spark, sf_small, "run_reports"))
+    sizes = {r["study_accession"]: r["n"] for r in runs.groupBy("study_accession").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    drawn = imp.sample_runs(runs, 5, seed=7).collect()
+    per_study = {}
+    for r in drawn:
+        per_study.setdefault(r["study_accession"], set()).add(r["run_accession"])
+    assert {s: len(v) for s, v in per_study.items()} == {s: min(5, n) for s, n in sizes.items()}
+    again = imp.sample_runs(runs.repartition(5), 5, seed=7).collect()
+    assert sorted(r["run_accession"] for r in again) == sorted(r["run_accession"] for r in drawn)
+    other = imp.sample_runs(runs, 5, seed=8).collect()
+    assert sorted(r["run_accession"] for r in other) != sorted(r["run_accession"] for r in drawn)
