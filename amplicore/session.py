@@ -113,12 +113,13 @@ def complete_attempts(spark: SparkSession, folder: str, prefix: str) -> list[str
     return sorted(found)
 
 
-def write_attempt(df: DataFrame, folder: str, prefix: str) -> str:
+def write_attempt(df: DataFrame, folder: str, prefix: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` to a new attempt folder ``<folder>/<prefix><id>`` and return its path.
 
     A stopped write leaves a folder without ``_SUCCESS``, which readers skip;
     nothing is overwritten or removed.
     """
     path = os.path.join(folder, f"{prefix}{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(path)
     return path
