@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from amplicore.operators.ordinals import ordinal_by_text
+from amplicore.operators.ordinals import ordinal_by_text, ordinal_within
 from amplicore.sources.features import feature_axis, is_source, sample_axis, source_samples
 
 
@@ -198,13 +197,16 @@ def stratified_folds(samples: DataFrame, k: int, repeats: int, seed: int) -> Dat
     Within each table, label and repeat samples are ordered by a seeded
     hash of the sample id and dealt round-robin into ``k`` folds, so fold
     sizes differ by at most one and the result does not depend on
-    partitioning.
+    partitioning. The ordinal is computed per hash range with offsets, so
+    a label holding most samples is still numbered by many tasks.
     """
     rep = samples.select("table_id", "sample_id", "label",
                          F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("repeat"))
-    order = F.xxhash64(F.lit(seed), F.col("repeat"), F.col("sample_id"))
-    w = Window.partitionBy("table_id", "label", "repeat").orderBy(order, "sample_id")
-    fold = ((F.row_number().over(w) - 1) % k).cast("int")
-    return (rep.withColumn("fold", fold)
+    hashed = rep.withColumn("__h", F.xxhash64(F.lit(seed), F.col("repeat"), F.col("sample_id")))
+    # exact ordinal by (hash, sample_id) without numbering a whole label in one task
+    ordered = ordinal_within(hashed, ["table_id", "label", "repeat"], "__h", ["sample_id"], "__n",
+                             range_width=1 << 48)
+    fold = (F.col("__n") % k).cast("int")
+    return (ordered.withColumn("fold", fold)
             .select("table_id", "sample_id", F.col("repeat").cast("int"), "fold",
                     (F.col("repeat") * k + F.col("fold")).cast("int").alias("cv")))
