@@ -35,8 +35,8 @@ NULL_TOKENS = [
 ]
 
 #: Optional sign, digits, optional decimals.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _as_col(c: Column | str) -> Column:

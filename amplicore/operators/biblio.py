@@ -20,7 +20,6 @@ SEARCH_KIND = "view_op=search_authors"
 PROFILE_KIND = "citations?user="
 DETAIL_KIND = "view_op=view_citation"
 RESULTS_KIND = "/scholar?cites="
-BIBTEX_KIND = "scholar.bib"
 PATENT_HOST = r"^[a-zA-Z]+://patents\."
 
 #: Metric cells of a profile, in page order.
@@ -43,7 +42,7 @@ def read_roster(roster: DataFrame) -> DataFrame:
 def request_grid(names: DataFrame, years: list[int], base_url: str) -> DataFrame:
     """One patent search URL per name and year (years generated per row, no join)."""
     grid = names.select("name", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
-    inventor = F.replace(F.col("name"), F.lit(" "), F.lit("+"))
+    inventor = F.url_encode("name")
     url = F.format_string(f"{base_url}?inventor=%s&before=priority:%d1231&after=priority:%d0101",
                           inventor, F.col("year"), F.col("year"))
     return grid.select("name", F.col("year").cast("int"), url.alias("url"))
@@ -246,22 +245,30 @@ def extract_publication_details(pages: DataFrame) -> DataFrame:
         first_match(_field(F.col("pairs"), "Total citations"), r"cites=([^&\"'#]+)").alias("cites_id"))
 
 
+#: A BibTeX field: its name, and its value in braces (nested up to three deep), in quotes or bare. No part backtracks,
+#: so values may have any length.
+BIBTEX_FIELD = (r"(\w++)\s*+=\s*+(\{(?:[^{}]++|\{(?:[^{}]++|\{[^{}]*+\})*+\})*+\}|"
+                r"\"[^\"]*+\"|[^\s,{}\"]++)")
+
+
 def bibtex_entries(pages: DataFrame) -> DataFrame:
-    """``(bibtex_url, fields)``: fields of the first BibTeX entry of each saved BibTeX page.
+    """``(bibtex_url, fields)``: fields of the first entry of each saved BibTeX page ``(url, fetched_at, bibtex)``.
 
-    Values may hold one level of nested braces, which are removed.
+    The latest fetch of a page counts. ``bibtex_url`` is the link without its
+    host. Names are lower-cased, the first of a repeated name counts, and all
+    braces and enclosing quotes are removed. A page without any field, such
+    as an error page, gives no row.
     """
-    latest = latest_pages(pages, _kind(BIBTEX_KIND))
-    entry = first_match(F.col("html"), r"(?s)(@\w+\s*\{.*?\n\})")
-    pattern = r"(\w+)\s*=\s*\{((?:[^{}]|\{[^{}]*\})*)\}"
-    keys = F.transform(F.regexp_extract_all(entry, F.lit(pattern), 1), lambda k: F.lower(k))
-    values = F.transform(F.regexp_extract_all(entry, F.lit(pattern), 2),
-                         lambda v: F.trim(F.regexp_replace(v, r"[{}]", "")))
-    pairs = F.arrays_zip(keys.alias("key"), values.alias("value"))
-    first_of = F.aggregate(pairs, F.create_map().cast("map<string,string>"),
-                           lambda acc, p: F.when(F.array_contains(F.map_keys(acc), p["key"]), acc)
-                           .otherwise(F.map_concat(acc, F.create_map(p["key"], p["value"]))))
-    return latest.select(F.col("url").alias("bibtex_url"), first_of.alias("fields"))
+    latest = pages.groupBy("url").agg(F.max_by("bibtex", F.struct("fetched_at", "bibtex")).alias("bibtex"))
+    entry = F.regexp_extract("bibtex", r"(?s)@\w++\s*+\{[^,]*+,((?:(?!\n@).)*+)", 1)
+    latest = latest.select("url", F.regexp_extract_all(entry, F.lit(BIBTEX_FIELD), F.lit(0)).alias("found"))
+    parts = F.transform("found", lambda f: F.struct(
+        F.lower(F.regexp_extract(f, r"^\w++", 0)).alias("key"),
+        F.trim(F.regexp_replace(F.regexp_replace(f, r"^\w++\s*+=\s*+\"?+|\"\z", ""), "[{}]", "")).alias("value")))
+    latest = latest.select("url", parts.alias("parts"))
+    first = F.filter("parts", lambda p, i: F.array_position(F.transform("parts", lambda q: q["key"]), p["key"]) == i + 1)
+    return latest.where(F.size("parts") > 0).select(
+        F.regexp_replace("url", "^[a-z]+://[^/]+", "").alias("bibtex_url"), F.map_from_entries(first).alias("fields"))
 
 
 def merge_bibtex(results: DataFrame, entries: DataFrame) -> DataFrame:

@@ -183,7 +183,7 @@ def align_experiment(traced: DataFrame, metadata: DataFrame, features: DataFrame
     entries = (traced.join(index, ["table_id", "feature_id"])
                .groupBy("table_id", "sample_id")
                .agg(F.array_sort(F.collect_list(F.struct("idx", "value"))).alias("e")))
-    out = (labelled.join(sizes, "table_id")
+    out = (labelled.join(sizes, "table_id", "left").withColumn("size", F.coalesce("size", F.lit(0)))
            .join(entries, ["table_id", "sample_id"], "left")
            .withColumn("e", F.coalesce("e", F.array().cast("array<struct<idx:int,value:double>>"))))
     return out.select("table_id", "sample_id", "label", "size",

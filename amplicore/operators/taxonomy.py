@@ -7,11 +7,9 @@ sequence we climb from its node to the nearest ancestor (itself included)
 with labelled tips below it and give the ranks that all those tips share,
 from the top rank down to the first disagreement.
 
-Climbing is an iterated self-join on the edges, one tree level per
-iteration, started only from the nodes of interest (labelled tips and
-placements), so the closure holds one row per such node and ancestor. The
-lineage of the loop is cut with ``checkpoint()`` into the session's
-checkpoint folder at every level.
+Climbing is an iterated self-join on the edges that doubles the distance
+reached each time, started only from the nodes of interest (labelled tips and
+placements), so the closure holds one row per such node and ancestor.
 """
 
 from __future__ import annotations
@@ -22,27 +20,24 @@ from pyspark.sql import functions as F
 RANK_SEPARATOR = "; "
 
 
-def ancestors(starts: DataFrame, edges: DataFrame, max_levels: int = 1000) -> DataFrame:
+def ancestors(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node_id, ancestor_id, distance)`` for each start node and every ancestor, itself at 0.
 
-    The edges are checkpointed once; each level's frontier is checkpointed
-    before it is tested for emptiness, so no level recomputes earlier ones.
+    Each round doubles the distance reached, so trees of any depth take a few
+    rounds. Each is checkpointed, so none is computed twice. Start nodes on or
+    below a cycle of parents have no root and are left out.
     """
-    parents = edges.select(F.col("node_id").alias("ancestor_id"), F.col("parent_id").alias("next_id")) \
-        .where(F.col("next_id").isNotNull()).checkpoint()
-    frontier = starts.select("node_id", F.col("node_id").alias("ancestor_id"),
-                             F.lit(0).alias("distance")).checkpoint()
-    levels = [frontier]
-    for _ in range(max_levels):
-        frontier = (frontier.join(parents, "ancestor_id")
-                    .select("node_id", F.col("next_id").alias("ancestor_id"), (F.col("distance") + 1).alias("distance"))
-                    .checkpoint())
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-    closure = levels[0]
-    for level in levels[1:]:
-        closure = closure.unionByName(level)
+    jumps = edges.where(F.col("parent_id").isNotNull()).select(F.col("node_id").alias("ancestor_id"), F.col("parent_id").alias("next_id")).checkpoint()
+    closure = starts.select("node_id", F.col("node_id").alias("ancestor_id"), F.lit(0).alias("distance")).checkpoint()
+    reach, size = 1, jumps.count()
+    while not jumps.isEmpty():
+        if reach > size:
+            return closure.join(jumps.select(F.col("ancestor_id").alias("node_id")), "node_id", "left_anti")
+        further = closure.join(jumps, "ancestor_id").select("node_id", F.col("next_id").alias("ancestor_id"), (F.col("distance") + reach).alias("distance"))
+        closure = closure.union(further).checkpoint()
+        jumps = jumps.join(jumps.select(F.col("ancestor_id").alias("next_id"), F.col("next_id").alias("after_id")), "next_id").select(
+            "ancestor_id", F.col("after_id").alias("next_id")).checkpoint()
+        reach *= 2
     return closure
 
 
@@ -77,3 +72,20 @@ def assign_taxonomy(placements: DataFrame, edges: DataFrame, tips: DataFrame) ->
             .select("seq_id", "node_id", F.col("a.ancestor_id").alias("ancestor_id"),
                     F.col("a.distance").alias("distance"), F.col("a.n_tips").alias("n_tips"),
                     F.col("a.lineage").alias("lineage")))
+
+
+def phylogenetic_diversity(cells: DataFrame, tree: DataFrame) -> DataFrame:
+    """Total branch length that the features of each sample span, up to the root, each branch counted once.
+
+    ``tree`` holds ``(node_id, parent_id, branch_length, seq)``; a feature's
+    node is the one with its sequence. Features without a node add nothing.
+    """
+    placed = tree.where(F.col("seq").isNotNull()).groupBy(F.col("seq").alias("feature_id")).agg(F.min("node_id").alias("node_id"))
+    above = ancestors(placed.select("node_id"), tree.select("node_id", "parent_id")).select("node_id", "ancestor_id")
+    placed = placed.join(above.select("node_id").distinct(), "node_id")
+    found = cells.select("table_id", "sample_id", "feature_id").join(placed, "feature_id", "left")
+    totals = found.groupBy("table_id", "sample_id").agg(F.count("*").alias("n_features"), F.count("node_id").alias("n_placed"))
+    branches = found.join(above, "node_id").select("table_id", "sample_id", F.col("ancestor_id").alias("node_id")).distinct()
+    spans = branches.join(tree.select("node_id", "branch_length"), "node_id").groupBy("table_id", "sample_id").agg(F.sum("branch_length").alias("faith_pd"))
+    return totals.join(spans, ["table_id", "sample_id"], "left").select(
+        "table_id", "sample_id", "n_features", "n_placed", F.coalesce("faith_pd", F.lit(0.0)).alias("faith_pd"))

@@ -75,7 +75,7 @@ def publication_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_bibtex(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _pages(spark, data_dir)
-    return bib.merge_bibtex(bib.search_results(pages), bib.bibtex_entries(pages))
+    return bib.merge_bibtex(bib.search_results(pages), bib.bibtex_entries(read_table(spark, data_dir, "bibtex_pages")))
 
 
 def citation_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from amplicore.operators.sheets import tsv_cell, write_named_files
 from amplicore.plans.importer import SAMPLE_ATTRS_CTE, SAMPLES_CTE
 from amplicore.plans.sql_fragments import (
     CELLS_CTE, METADATA_CTE, SOURCES_CTE, TRACED_CTE, bool_sql, number_sql)
+from amplicore.operators import taxonomy as tax
 from amplicore.session import output_dir
 from amplicore.sources import documents as docs_src
 from amplicore.sources.features import (
@@ -31,6 +32,21 @@ def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feature_tables(read_table(spark, data_dir, "otu_counts"))
 
 
+def assign_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage of every feature of the tables that the reference tree places."""
+    tree = read_table(spark, data_dir, "placement_tree")
+    features = cells(spark, data_dir).select(F.col("feature_id").alias("seq_id")).distinct()
+    placements = features.join(tree.select("node_id", F.col("seq").alias("seq_id")), "seq_id")
+    lineage = F.regexp_replace(F.trim("lineage"), r"\s*;\s*", tax.RANK_SEPARATOR)
+    tips = tree.where(F.col("lineage").isNotNull()).select("node_id", lineage.alias("lineage"))
+    return tax.assign_taxonomy(placements, tree.select("node_id", "parent_id"), tips)
+
+
+def phylogenetic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch length spanned by the features of every sample."""
+    return tax.phylogenetic_diversity(cells(spark, data_dir), read_table(spark, data_dir, "placement_tree"))
+
+
 def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sample_metadata(read_table(spark, data_dir, "sample_metadata"))
 

@@ -23,7 +23,7 @@ from amplicore.operators import validation as val
 from amplicore.operators.sheets import sheet_lines, write_named_files
 from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
 from amplicore.session import (
-    checkpoint_dir, complete_attempts, materialize, unique_subdir, work_folder, write_attempt)
+    checkpoint_dir, complete_attempts, materialize, output_dir, unique_subdir, work_folder, write_attempt)
 from amplicore.sources import documents as docs_src
 from amplicore.sources.lookup import load_type_lookup
 from amplicore.sources.runs import fastq_manifest, read_run_reports, write_runs
@@ -277,19 +277,24 @@ def run_import(spark: SparkSession, data_dir: str, out_dir: str,
     findings.write.partitionBy("study_accession").parquet(os.path.join(out_dir, "findings"))
     write_named_files(summary_lines(job.summary), os.path.join(out_dir, "findings_reports"))
     write_named_files(config_lines(job, options or ImportOptions()), os.path.join(out_dir, "configs"))
-    sample_cells = job.sample_sheet_cells()
-    write_named_files(sheet_lines(sample_cells, ["study_accession"], "sample_name", "row_ord", "sample_name",
-                                  F.concat(F.col("study_accession"), F.lit("_sample_info.tsv"))),
-                      os.path.join(out_dir, "sheets"))
-    prep_cells = job.prep_sheet_cells()
-    write_named_files(sheet_lines(prep_cells, ["study_accession", "prep_file", "part"], "run_prefix",
-                                  "row_ord", "sample_name",
-                                  F.format_string("%s_prep_info_%s_part%d", "study_accession", "prep_file", "part")
-                                  .alias("f")).withColumn("file_name", F.concat("file_name", F.lit(".tsv"))),
-                      os.path.join(out_dir, "sheets"))
+    write_sample_sheet_files(job.sample_sheet_cells(), os.path.join(out_dir, "sheets"))
+    write_prep_sheet_files(job.prep_sheet_cells(), os.path.join(out_dir, "sheets"))
     return job.result()
 
 
+def write_sample_sheet_files(cells: DataFrame, folder: str) -> list[str]:
+    """Write one sample sheet per study, one line per sample."""
+    name = F.concat(F.col("study_accession"), F.lit("_sample_info.tsv"))
+    return write_named_files(sheet_lines(cells, ["study_accession"], "sample_name", "row_ord", "sample_name", name), folder)
+
+
+def write_prep_sheet_files(cells: DataFrame, folder: str) -> list[str]:
+    """Write one prep sheet per study, prep file and part, one line per run."""
+    name = F.format_string("%s_prep_info_%s_part%d.tsv", "study_accession", "prep_file", "part")
+    return write_named_files(sheet_lines(cells, ["study_accession", "prep_file", "part"], "run_prefix", "row_ord", "sample_name", name,
+                                         ["study_accession", "prep_file"], "sample_name"), folder)
+
+
 def summary_lines(summary: DataFrame) -> DataFrame:
     cols = ["template_file", "field", "value", "kind", "n_rows"]
     body = summary.select(
@@ -477,14 +482,20 @@ def amplicon_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_sample_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of the per-study sample sheets (see :func:`run_import` for the files)."""
-    return StudyImport(spark, data_dir).sample_sheet_cells().select(
+    """Write the sample sheets of all studies into a new folder and return their cells."""
+    cells = StudyImport(spark, data_dir).sample_sheet_cells()
+    if folder := output_dir(spark, "sample-sheets") or work_folder(spark, "sample-sheets"):
+        write_sample_sheet_files(cells, folder)
+    return cells.select(
         "study_accession", "sample_name", "field", "value")
 
 
 def write_prep_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells of the per-chunk prep sheets (see :func:`run_import` for the files)."""
-    return StudyImport(spark, data_dir).prep_sheet_cells().select(
+    """Write the prep sheets of all studies into a new folder and return their cells."""
+    cells = StudyImport(spark, data_dir).prep_sheet_cells()
+    if folder := output_dir(spark, "prep-sheets") or work_folder(spark, "prep-sheets"):
+        write_prep_sheet_files(cells, folder)
+    return cells.select(
         "study_accession", "prep_file", "part", "run_prefix", "sample_name", "field", "value")
 
 

@@ -166,6 +166,12 @@ def trim_poly_g(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).trimmed.select("run_accession", "mate", "record_no", "seq", "qual", "trimmed")
 
 
+def cut_adapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trimmed reads without the common sequencing adapter."""
+    return rd.cut_adapters(_job(spark, data_dir).trimmed, "AGATCGGAAGAGC").select(
+        "run_accession", "mate", "record_no", "seq", "qual", "adapter_pos", "kept")
+
+
 def filter_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).filtered.select("run_accession", "mate", "record_no", "seq", "qual")
 

@@ -48,15 +48,6 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only if unset."""
-    current = checkpoint_dir(spark)
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def output_dir(spark: SparkSession, job: str) -> str | None:
     """A fresh folder ``<amplicore.output.dir>/<job>-<id>`` for one call, or None.
 
@@ -99,6 +90,16 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
 
 
+def file_states(tables: list[DataFrame]) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file that the tables read."""
+    states = []
+    for path in sorted({p for t in tables for p in t.inputFiles()}):
+        fs, Path = hadoop_fs(tables[0].sparkSession, path)
+        status = fs.getFileStatus(Path(path))
+        states.append((path, status.getLen(), status.getModificationTime()))
+    return states
+
+
 def complete_attempts(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """Sub-folders of ``folder`` named ``prefix*`` whose write finished (``_SUCCESS``), sorted."""
     fs, Path = hadoop_fs(spark, folder)

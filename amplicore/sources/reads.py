@@ -66,9 +66,9 @@ def _problems(c_name: Column, seq: Column, qual: Column, file_name: Column) -> C
     return F.filter(F.array(
         F.when(file_stage(file_name).isNull() | (file_stage(file_name) != "raw"), F.lit("file_name")),
         F.when(~c_name.startswith("@"), F.lit("read_name")),
-        F.when(~seq.rlike("^[ACGTN]*$"), F.lit("seq_chars")),
+        F.when(~seq.rlike(r"^[ACGTN]*\z"), F.lit("seq_chars")),
         F.when(F.length(qual) != F.length(seq), F.lit("qual_length")),
-        F.when(~qual.rlike("^[!-~]*$"), F.lit("qual_chars")),
+        F.when(~qual.rlike(r"^[!-~]*\z"), F.lit("qual_chars")),
     ), lambda x: x.isNotNull())
 
 
