@@ -35,14 +35,16 @@ def _count(text: str, characters: str) -> Column:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Add counts of words, characters, symbols, repeated lines and repeated three-word windows to ``docs(text)``.
+    """Return ``doc_id`` and counts of words, characters, symbols and repetitions for every row of ``docs(doc_id, text)``.
 
     The columns are n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, n_capitals and n_exclamations; columns of ``docs`` with
-    these names are replaced. A null or blank text has zeros.
+    n_repeat_words, n_capitals and n_exclamations. A null or blank text has
+    zeros; other columns are ignored. The result is written before it is
+    returned: a filter pushed into these expressions would count again for
+    every word.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    df = docs.withColumn("_text", text).withColumn("_words", F.array_remove(F.split(F.btrim("_text", F.lit(WHITE_SPACE)), r"[ \t-\r]+"), ""))
+    df = docs.select("doc_id", text.alias("_text")).withColumn("_words", F.array_remove(F.split(F.btrim("_text", F.lit(WHITE_SPACE)), r"[ \t-\r]+"), ""))
     df = df.withColumn("_windows", F.slice(F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))),
                                            1, F.greatest(F.size("_words") - 2, F.lit(0))))
     # only texts that repeat a window have their windows sorted with positions, so that equal ones are neighbours
@@ -53,12 +55,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     new_words = F.transform("_starts", lambda s, i: F.least(F.lit(3), F.coalesce(F.get("_starts", i + 1) - s, F.lit(3))))
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     df = df.withColumn("_lines", lines)
-    return df.withColumns({
+    counts = df.withColumns({
         "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _count("_text", "#*$%&|<>"), "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"),
         "n_capitals": _count("_text", r"\p{Lu}"), "n_exclamations": _count("_text", "!"),
     }).drop("_text", "_words", "_windows", "_sorted", "_starts", "_lines")
+    return materialize(counts, work_folder(docs.sparkSession, "quality-rules"), "statistics")
 
 
 def base_failed() -> Column:
@@ -149,7 +152,7 @@ def rejected(rules: list[str]) -> Column:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and verdict of every row of ``documents``, by rules learned from ``labels``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    statistics = materialize(text_statistics(docs).drop("text"), work_folder(spark, "quality-rules"), "statistics")
+    statistics = text_statistics(docs)
     rule = rejected(learn_rules(statistics, read_table(spark, data_dir, "labels")))
     return statistics.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed().alias("base_failed"),
                              rule.isNull().alias("kept"), rule.alias("rule"))
@@ -158,6 +161,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Keep the documents that no rule rejects, with all their columns; a rejected ``doc_id`` loses all its rows."""
     folder = work_folder(docs.sparkSession, "quality-rules")
-    statistics = materialize(text_statistics(docs.select("doc_id", "text")).drop("text"), folder, "statistics")
+    statistics = text_statistics(docs)
     bad = materialize(statistics.where(rejected(learn_rules(statistics, labels)).isNotNull()).select(F.col("doc_id").alias("bad_id")), folder, "rejected")
     return docs.join(bad, docs["doc_id"] == bad["bad_id"], "left_anti")
