@@ -137,9 +137,11 @@ class CharacterNetwork:
 
 def train(findings: DataFrame) -> tuple[CharacterNetwork, float] | None:
     """A network and threshold from a bounded sample of findings and other candidates; None if either kind is missing."""
-    rows = []
-    for known in ("kind IS NOT NULL", "kind IS NULL"):
-        rows.append([r["window"] for r in findings.where(known).orderBy(F.xxhash64("doc_id", "start"), "window").select("window").limit(TRAINING_ROWS).collect()])
+    rows, folder = [], work_folder(findings.sparkSession, "secrets")
+    for name, known in (("found", "kind IS NOT NULL"), ("other", "kind IS NULL")):
+        chosen = findings.where(known).orderBy(F.xxhash64("doc_id", "start"), "window").select("window").limit(TRAINING_ROWS)
+        # written first, so that the driver gets the chosen rows only and not those that every task proposes
+        rows.append([r["window"] for r in materialize(chosen, folder, name).orderBy(F.xxhash64("window"), "window").collect()])
     if min(map(len, rows)) < 10:
         return None
     windows, labels = rows[0] + rows[1], np.repeat([1.0, 0.0], [len(rows[0]), len(rows[1])])
