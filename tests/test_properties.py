@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import numpy as np
@@ -11,6 +12,7 @@ from amplicore.operators import forest
 from amplicore.operators import importer as imp
 from amplicore.operators import models as mdl
 from amplicore.operators.features import feature_index, stratified_folds
+from amplicore.operators.small_forest import SparseCounts, grow_forest, predict_forest
 from amplicore.plans import biblio, features, importer, reads
 from amplicore.sources.runs import read_run_reports
 from amplicore.sources.tables import read_table
@@ -49,6 +51,34 @@ def test_forest_recovers_planted_signal_and_not_shuffled_labels(spark):
     assert all(abs(r["s"] - 1) < 1e-9 for r in probs.collect())
 
 
+def test_forests_predict_every_sample_of_a_table_above_the_training_bound(spark):
+    """Made-up table with a label of fewer samples than folds; ``cv`` is the one of the fold table."""
+    labels = ["a"] * 60 + ["b"] * 37 + ["c"] * 3
+    vectors = _vectors(spark, labels, np.random.default_rng(2), signal=True)
+    folds = stratified_folds(vectors, k=10, repeats=2, seed=13)
+    index = feature_index(spark.createDataFrame([("T", f"f{j}") for j in range(6)], "table_id string, feature_id string"))
+    run = forest.cross_validate(vectors, folds, index, sizes=(3, 5), training_rows=70)
+    found = {(r.n_trees, r.cv, r.sample_id) for r in run.predictions.collect()}
+    assert found == {(n, r.cv, r.sample_id) for r in folds.collect() for n in (3, 5)}
+    assert run.predictions.count() == len(found) == 400
+    trained = [json.loads(r.model)["n_train"] for r in run.models.collect()]
+    assert len(trained) == 40 and max(trained) < 97
+
+
+def test_sparse_forest_agrees_with_dense_counts():
+    rng = np.random.default_rng(3)
+    table = rng.poisson(0.4, (50, 12)).astype(float)
+    counts = SparseCounts([np.flatnonzero(r) for r in table], [r[r > 0] for r in table], 12)
+    rows, columns = rng.permutation(50)[:20], rng.permutation(12)[:5]
+    assert (counts.dense(rows, columns) == table[np.ix_(rows, columns)]).all()
+    labels = (table[:, 4] > 0).astype(int)
+    trees, importances = grow_forest(counts, labels, 2, 30, 1, 30)
+    assert importances.argmax() == 4 and abs(importances.sum() - 1) < 1e-9
+    assert (predict_forest(trees, counts).argmax(1) == labels).mean() > 0.95
+    none = SparseCounts([[], []], [[], []], 0)  # samples without any feature get the class shares
+    assert predict_forest(grow_forest(none, np.array([0, 1]), 2, 200, 1, 30)[0], none).shape == (2, 2)
+
+
 def test_prep_files_do_not_depend_on_partitioning(spark, sf_small):
     runs = read_run_reports(read_table(spark, sf_small, "run_reports"))
     def assign(df):
