@@ -173,10 +173,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number and places of the secrets in every row of ``documents``."""
+    """Number and places of the secrets in every row of ``documents``; rows that repeat a document report each place once."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     place = F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"), F.concat_ws(":", "kind", "start", "end").alias("span"))
-    found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(place)).alias("places"))
+    found = find_secrets(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set(place)).alias("places"))
     spans = lambda keep: F.coalesce(F.array_join(F.transform(F.filter("places", keep), lambda p: p["span"]), ","), F.lit(""))
     number = lambda k: F.coalesce(F.size(F.filter("places", lambda p: p["order"] == k)), F.lit(0)).cast("long")
     return docs.select("doc_id").join(found, "doc_id", "left").select(
