@@ -1,7 +1,7 @@
 """Recognise licences in documents by the sentences that name or make them up.
 
-Sentences are normalised and mapped to identifiers of known licence
-sentences; the identifiers of a document, in order, are matched against
+Sentences are normalised and mapped to the identifiers of all known licence
+sentences in them; the identifiers of a document, in order, are matched against
 licence rules, the first fitting rule at each place winning.
 """
 
@@ -22,6 +22,8 @@ SENTENCES = {
     "bsd-use": r"redistribution and use in source and binary forms", "bsd-source": r"redistributions of source code must retain",
     "bsd-binary": r"redistributions in binary form must reproduce", "bsd-names": r"neither the name of",
 }
+#: What ``.*`` stands for in these patterns: as little as possible, and not the name of another licence with its own version.
+BETWEEN = r"(?:(?!(?:apache|public) license).)*?"
 #: Licences by the sequence of their sentences; earlier rules win, so longer sequences stand before their parts.
 RULES = {
     "mit-grant mit-notice as-is": "MIT", "mit-grant mit-notice": "MIT", "isc-grant as-is": "ISC", "isc-grant": "ISC",
@@ -33,9 +35,16 @@ RULES = {
 CUES = r"\blicen[sc]|\bcopyright\b|\bredistribut|\bwarrant(y|ies)\b"
 
 
-def _known_sentence(sentence: Column) -> Column:
-    known = F.coalesce(*[F.when(sentence.rlike(pattern), name) for name, pattern in SENTENCES.items()])
-    return F.coalesce(known, F.when(sentence.rlike(CUES), "unknown"))
+def _identifiers(sentence: Column) -> Column:
+    """Identifiers of all patterns that match a sentence, by where the match ends; "unknown" if only a cue is there."""
+    def found(name: str, pattern: str) -> Column:
+        pattern = F.lit(pattern.replace(".*", BETWEEN))
+        end = F.regexp_instr(sentence, pattern) + F.length(F.regexp_substr(sentence, pattern))
+        return F.when(F.regexp_like(sentence, pattern), F.struct(end.alias("end"), F.lit(name).alias("name")))
+
+    known = F.array_sort(F.array_compact(F.array(*[found(*known) for known in SENTENCES.items()])))
+    unknown = F.array_compact(F.array(F.when(sentence.rlike(CUES), "unknown")))
+    return F.when(F.size(known) > 0, F.transform(known, lambda k: k["name"])).otherwise(unknown)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     text = F.when(F.lower("text").rlike(CUES), F.lower("text"))  # most texts have no cue and aren't split
     sentences = docs.select("doc_id", F.split(text, r"[.!?](?=\s|$)|\n\s*\n|(?<=[.!?])\n").alias("sentences"))
     plain = F.transform("sentences", lambda s: F.regexp_replace(s, r"[^\p{L}\p{N},.]+", " "))
-    ids = sentences.select("doc_id", F.coalesce(F.array_compact(F.transform(plain, _known_sentence)), F.array().cast("array<string>")).alias("sentences"))
+    ids = sentences.select("doc_id", F.coalesce(F.flatten(F.transform(plain, _identifiers)), F.array().cast("array<string>")).alias("sentences"))
     rule = F.concat(F.lit("(?<![^ ])("), F.lit("|".join(RULES)), F.lit(")(?![^ ])"))
     names = F.create_map(*[F.lit(x) for pair in RULES.items() for x in pair])
     found = F.transform(F.regexp_extract_all(F.array_join("sentences", " "), rule, F.lit(1)), lambda r: names[r])
