@@ -55,7 +55,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     pattern knows. Without any, and for null texts, the arrays are empty.
     Other columns are ignored.
     """
-    text = F.when(F.lower("text").rlike(CUES), F.lower("text"))  # most texts have no cue and aren't split
+    # most texts have neither a cue nor the beginning of a known sentence and aren't split
+    begins = [pattern.split(".*")[0].replace(" ", r"[^\p{L}\p{N},.]+") for pattern in SENTENCES.values()]
+    text = F.when(F.lower("text").rlike("|".join([CUES, *begins])), F.lower("text"))
     sentences = docs.select("doc_id", F.split(text, r"[.!?](?=\s|$)|\n\s*\n|(?<=[.!?])\n").alias("sentences"))
     plain = F.transform("sentences", lambda s: F.regexp_replace(s, r"[^\p{L}\p{N},.]+", " "))
     ids = sentences.select("doc_id", F.coalesce(F.flatten(F.transform(plain, _identifiers)), F.array().cast("array<string>")).alias("sentences"))
