@@ -1,7 +1,8 @@
 """Find secrets in texts: fixed patterns, and a small convolutional network for what they miss.
 
 Every long token with a digit is a candidate. The network sees the
-characters of a candidate and its surroundings. It is trained on findings of
+characters of a candidate and its surroundings; a long candidate is seen in
+successive windows, of which the most suspicious counts. It is trained on findings of
 the patterns against the other candidates, with the words before a finding
 hidden at times, so that it learns what secrets look like and not only how
 they are announced.
@@ -9,6 +10,7 @@ they are announced.
 
 from __future__ import annotations
 
+import logging
 import re
 
 import numpy as np
@@ -32,8 +34,9 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+
 BEFORE, INSIDE, AFTER = 16, 40, 8
 #: Findings and other candidates used for training at most, each; the rest of both is judged only.
 TRAINING_ROWS = 3000
-#: Least share of held-out findings that the threshold keeps, and the least calibrated probability of a finding.
-RECALL, MIN_PROBABILITY = 0.95, 0.9
+#: Least share of held-out findings that the threshold keeps.
+RECALL = 0.95
+_log = logging.getLogger(__name__)
 
 
 def base_findings(text: str) -> list[tuple[int, int, int]]:
@@ -50,20 +53,25 @@ def _window(text: str, start: int, end: int) -> str:
     return text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + inside.ljust(INSIDE, "\0") + text[end:end + AFTER].ljust(AFTER, "\0")
 
 
+def _windows(text: str, start: int, end: int) -> list[str]:
+    """Windows that together hold every character of a candidate; the last one ends with it."""
+    return [_window(text, at, end) for at in [*range(start, end - INSIDE, INSIDE), max(start, end - INSIDE)]]
+
+
 def _scan(batches):
-    """Findings and candidates of whole texts, as rows (doc_id, start, kind, end, window); ``kind`` is null for a candidate."""
+    """Findings and candidates of whole texts, as rows (doc_id, start, kind, end, windows); ``kind`` is null for a candidate."""
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
             found = base_findings(text) if text else []
             covered = [(s, e) for s, _, e in found]
-            rows += [(doc_id, s, kind, e, _window(text, *_value(text, s, e))) for s, kind, e in found]
+            rows += [(doc_id, s, kind, e, _windows(text, *_value(text, s, e))) for s, kind, e in found]
             if text:
-                rows += [(doc_id, m.start(), None, m.end(), _window(text, m.start(), m.end())) for m in CANDIDATE.finditer(text)
+                rows += [(doc_id, m.start(), None, m.end(), _windows(text, m.start(), m.end())) for m in CANDIDATE.finditer(text)
                          if not any(s < m.end() and m.start() < e for s, e in covered)]
         columns = list(zip(*rows)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string()))],
-                                         ["doc_id", "start", "kind", "end", "window"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string())))],
+                                         ["doc_id", "start", "kind", "end", "windows"])
 
 
 def _value(text: str, start: int, end: int) -> tuple[int, int]:
@@ -123,13 +131,17 @@ class CharacterNetwork:
                     self.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
 
     def calibrate(self, windows: list[str], labels: np.ndarray) -> float:
-        """Fit probabilities to held-out labels; return the highest threshold that keeps ``RECALL`` of the findings, at least ``MIN_PROBABILITY``."""
+        """Fit probabilities to held-out labels; return the highest threshold that keeps ``RECALL`` of the findings."""
         z = self.logits(windows)
         for _ in range(300):
             error = 1 / (1 + np.exp(-(self.scale * z + self.shift))) - labels
             self.scale -= 0.05 * (error * z).mean() / (z.var() + 1)
             self.shift -= 0.05 * error.mean()
-        return max(MIN_PROBABILITY, float(np.quantile(self.probabilities(windows)[labels == 1], 1 - RECALL)))
+        probabilities = self.probabilities(windows)
+        threshold = float(np.quantile(probabilities[labels == 1], 1 - RECALL, method="lower"))
+        self.precision = float(labels[probabilities >= threshold].mean())
+        _log.info("threshold %.3f keeps %.0f %% of held-out findings at a precision of %.3f", threshold, 100 * RECALL, self.precision)
+        return threshold
 
     def probabilities(self, windows: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale * self.logits(windows) + self.shift)))
@@ -139,7 +151,8 @@ def train(findings: DataFrame) -> tuple[CharacterNetwork, float] | None:
     """A network and threshold from a bounded sample of findings and other candidates; None if either kind is missing."""
     rows, folder = [], work_folder(findings.sparkSession, "secrets")
     for name, known in (("found", "kind IS NOT NULL"), ("other", "kind IS NULL")):
-        chosen = findings.where(known).orderBy(F.xxhash64("doc_id", "start"), "window").select("window").limit(TRAINING_ROWS)
+        window = F.get("windows", F.pmod(F.xxhash64("start", "doc_id"), F.size("windows")).cast("int"))
+        chosen = findings.where(known).select("doc_id", "start", window.alias("window")).orderBy(F.xxhash64("doc_id", "start"), "window").select("window").limit(TRAINING_ROWS)
         # written first, so that the driver gets the chosen rows only and not those that every task proposes
         rows.append([r["window"] for r in materialize(chosen, folder, name).orderBy(F.xxhash64("window"), "window").collect()])
     if min(map(len, rows)) < 10:
@@ -158,13 +171,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     columns are ignored. Findings of the patterns are always returned.
     """
     folder = work_folder(docs.sparkSession, "secrets")
-    findings = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, "doc_id long, start long, kind long, end long, window string"), folder, "findings")
+    findings = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_scan, "doc_id long, start long, kind long, end long, windows array<string>"), folder, "findings")
     trained = train(findings)
 
     def judge(batches):
         for batch in batches:
             if trained and batch.num_rows:
-                keep = trained[0].probabilities(batch.column("window").to_pylist()) >= trained[1]
+                windows = batch.column("windows").to_pylist()
+                first = np.cumsum([0, *map(len, windows[:-1])])
+                keep = np.maximum.reduceat(trained[0].probabilities([w for ws in windows for w in ws]), first) >= trained[1]
                 yield batch.select(["doc_id", "start", "end"]).filter(pa.array(keep))
 
     learned = findings.where("kind IS NULL").mapInArrow(judge, "doc_id long, start long, end long").withColumn("kind", F.lit(len(PATTERNS)).cast("long"))
