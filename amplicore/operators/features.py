@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from amplicore.operators.ordinals import ordinal_by_text, ordinal_within
+from amplicore.operators.ordinals import ordinal_by_range, ordinal_within
 from amplicore.sources.features import feature_axis, is_source, sample_axis, source_samples
 
 
@@ -144,11 +144,11 @@ def sequence_catalogue(cells: DataFrame) -> DataFrame:
 
     ``first_table`` is the smallest table holding it; ``ordinal`` is its
     1-based rank by ``(first_table, seq_id)``, computed without gathering
-    all sequences in one task (see :func:`ordinal_by_text`).
+    all sequences in one task (see :func:`ordinal_by_range`).
     """
     seqs = (cells.select("table_id", "feature_id").distinct()
             .groupBy(F.col("feature_id").alias("seq_id")).agg(F.min("table_id").alias("first_table")))
-    ranked = ordinal_by_text(seqs, [], ["first_table", "seq_id"], "ordinal")
+    ranked = ordinal_by_range(seqs, [], ["first_table", "seq_id"], "ordinal")
     return ranked.select("seq_id", F.col("seq_id").alias("seq"), "first_table",
                          (F.col("ordinal") + 1).alias("ordinal"))
 
@@ -162,7 +162,7 @@ def fasta_lines(catalogue: DataFrame) -> DataFrame:
 def feature_index(features: DataFrame) -> DataFrame:
     """``(table_id, feature_id, idx)``: features numbered from 0 in byte order per table."""
     distinct = features.select("table_id", "feature_id").distinct()
-    return ordinal_by_text(distinct, ["table_id"], ["feature_id"], "idx").withColumn(
+    return ordinal_by_range(distinct, ["table_id"], ["feature_id"], "idx").withColumn(
         "idx", F.col("idx").cast("int"))
 
 

@@ -3,7 +3,7 @@
 ``row_number()`` over ``partitionBy(key)`` puts a whole group into one task.
 When one study or table holds a large share of all rows that task becomes
 the job's tail. The functions here split each group into sub-ranges of its
-order (a numeric range, or a prefix of a text key), count rows per sub-range
+order (numeric ranges, or ranges sampled from the data), count rows per sub-range
 (a small aggregate), turn the counts into offsets with a window over the
 counts only, and number rows within each sub-range. The result equals
 ``row_number() - 1`` over the whole group.
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from amplicore.session import materialize, work_folder
+
 
 def _ordinal_by_bucket(df: DataFrame, keys: list[str], bucket: Column, order: list[Column | str],
                        out: str) -> DataFrame:
@@ -45,19 +47,29 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, tiebreak: list[st
     return out_df.withColumn(out, F.col(out).cast("int"))
 
 
-def ordinal_by_text(df: DataFrame, keys: list[str], order: list[str], out: str,
-                    prefix_chars: int = 6) -> DataFrame:
-    """Add ``out``: 0-based position by the text columns ``order`` within ``keys``.
+def ordinal_by_range(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+    """Add ``out``: 0-based position of each row in its ``keys`` group, ordered by ``order``.
 
-    Sub-ranges are the leading order columns plus the first
-    ``prefix_chars`` characters of the last one; a prefix sorts like the
-    full text, so per-sub-range numbering plus per-sub-range offsets gives
-    the exact rank. With no ``keys`` the ordinal is global; only the
-    per-sub-range counts meet in one task.
+    Spark samples the rows for range bounds, so every task sorts a similar
+    share of them, however large a group is and whatever its values have in
+    common. Each task's rows are numbered as they lie, and the counts per
+    group and task give the offsets. The sorted rows are written to the
+    shared checkpoint folder first, as a second sample could give other
+    bounds. Nulls sort first; rows that are equal in ``order`` get different
+    positions in any order, and may be spread over tasks.
     """
-    bucket = F.struct(*[F.col(c) for c in order[:-1]],
-                      F.substring(F.col(order[-1]), 1, prefix_chars).alias("__prefix"))
-    return _ordinal_by_bucket(df, keys, bucket, order, out)
+    placed = df.withColumn("__tie", F.monotonically_increasing_id())
+    by = [*keys, *order, "__tie"]
+    placed = placed.repartitionByRange(*by).sortWithinPartitions(*by).drop("__tie").withColumn("__row", F.monotonically_increasing_id())
+    placed = materialize(placed, work_folder(df.sparkSession, "ordinals"), "rows").withColumn("__part", F.shiftright("__row", 33))
+    counts = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(*[F.col(k).alias(f"__key_{k}") for k in keys], F.col("__part").alias("__of"),
+                           (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"))
+    same = F.col("__part") == F.col("__of")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"__key_{k}"))
+    return placed.join(shifts, same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(out))
 
 
 def stable_hash(*cols: Column | str) -> Column:

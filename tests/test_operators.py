@@ -12,7 +12,7 @@ from amplicore.functions.text import runinfo_header, scrub
 from amplicore.operators import features as feat
 from amplicore.operators import models as mdl
 from amplicore.operators import reads as rd
-from amplicore.operators.ordinals import ordinal_by_text, ordinal_within
+from amplicore.operators.ordinals import ordinal_by_range, ordinal_within
 from amplicore.sources.reads import file_mate, file_run, file_stage, parse_sam
 
 
@@ -207,10 +207,22 @@ def test_ordinals_equal_row_number(spark):
         for i, o in enumerate(sorted(r["o"] for r in a if r["g"] == g)):
             expected[(g, o)] = i
     assert all(expected[(r["g"], r["o"])] == r["n"] for r in a)
-    b = ordinal_by_text(df.dropDuplicates(["s"]), [], ["s"], "n", prefix_chars=2).collect()
+    b = ordinal_by_range(df.dropDuplicates(["s"]), [], ["s"], "n").collect()
     assert [r["n"] for r in sorted(b, key=lambda r: r["s"].encode())] == list(range(len(b)))
 
 
+def test_ordinals_of_ids_with_a_common_prefix_are_spread(spark):
+    ids = [f"study-2020-sample-{i:06d}" for i in range(0, 40000, 2)]
+    df = spark.createDataFrame([(None if i % 3 else "g", s) for i, s in enumerate(ids)] + [("g", None)] * 3, "g string, s string")
+    found = ordinal_by_range(df, ["g"], ["s"], "n")
+    for group in (None, "g"):
+        rows = sorted((r for r in found.collect() if r.g == group), key=lambda r: r.n)
+        assert [r.n for r in rows] == list(range(len(rows)))
+        texts = [r.s or "" for r in rows]
+        assert texts == sorted(texts) and texts.count("") == 3 * (group == "g")
+    assert found.select("s", "n").schema["n"].dataType.typeName() == "long"
+
+
 def test_stratified_folds_balanced(spark):
     samples = spark.createDataFrame([("T", f"s{i}", "ab"[i % 2] if i < 23 else "c") for i in range(29)],
                                     "table_id string, sample_id string, label string")
