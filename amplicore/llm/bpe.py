@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from functools import cache
+from itertools import chain, groupby
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from amplicore.session import materialize, work_folder
+from amplicore.session import work_folder
 from amplicore.sources.tables import read_table
 
 #: File of the tokenizer in the folder that the environment variable TOKENIZER_DIR names.
@@ -96,11 +99,23 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(packed, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n).T.copy().view("<u4").ravel()
 
 
-def _numbered(batches, vocabulary: Vocabulary):
-    """Per text a row with the numbers of its words, and per block one with the words that the numbers stand for."""
-    schema = pa.schema({"block": pa.int64(), "doc_id": pa.int64(), "n_words": pa.int32(), "numbers": pa.binary(), "words": pa.list_(pa.string())})
+_BLOCKS = pa.schema({"block": pa.int64(), "doc_id": pa.int64(), "part": pa.int32(), "n": pa.int32(), "size": pa.int32(), "packed": pa.binary()})
+
+
+def _words_of(block: int, number: dict[str, int], n_parts: int) -> list[dict]:
+    """A block's words, one row per part of the word table, and the numbers that they have in the block."""
+    words = sorted((crc32(word) % n_parts, word, i) for i, word in enumerate(w.encode() for w in number))
+    rows = [{"block": block, "part": -1, "n": len(words), "packed": _packed(np.array([w[2] for w in words], np.uint32))}]
+    for part, found in groupby(words, itemgetter(0)):
+        found = [w[1] for w in found]
+        joined = b"\xff".join(found)  # a byte that UTF-8 never has
+        rows.append({"block": block, "part": part, "n": len(found), "size": len(joined), "packed": pa.compress(joined, "zstd", asbytes=True)})
+    return rows
+
+
+def _numbered(batches, vocabulary: Vocabulary, n_parts: int):
+    """Per text a row with the numbers of its words, and per block what ``_words_of`` gives."""
     block, number = TaskContext.get().partitionId() << 32, {}
-    empty = {name: None for name in schema.names}
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -108,34 +123,52 @@ def _numbered(batches, vocabulary: Vocabulary):
             for word in words:
                 if word not in number:
                     number[word] = len(number)
-            numbers = np.fromiter(map(number.__getitem__, words), np.uint32, len(words))
-            rows.append(empty | {"block": block, "doc_id": doc_id, "n_words": len(words), "numbers": _packed(numbers)})
+            rows.append({"block": block, "doc_id": doc_id, "n": len(words), "packed": _packed(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))})
             if len(number) >= BLOCK_WORDS:
-                rows.append(empty | {"block": block, "words": list(number)})
+                rows += _words_of(block, number, n_parts)
                 block, number = block + 1, {}
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
     if number:
-        yield pa.RecordBatch.from_pylist([empty | {"block": block, "words": list(number)}], schema)
+        yield pa.RecordBatch.from_pylist(_words_of(block, number, n_parts), _BLOCKS)
 
 
-def encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """The table ``(word, ids)`` of all distinct words."""
+def _encoded(part: pa.Table, definition: str) -> pa.Table:
+    """Encode each distinct word of one part of the word table once, and answer every block that has it."""
+    asked = [pa.decompress(packed.as_py(), size, "zstd", asbytes=True).split(b"\xff") for packed, size in zip(part["packed"], part["size"].to_pylist())]
+    table = {word: i for i, word in enumerate(dict.fromkeys(word for words in asked for word in words))}
+    ids = [e.ids for e in _tokenizer(definition).encode_batch([w.decode() for w in table], add_special_tokens=False)]
+    rows = []
+    for block, words in zip(part["block"].to_pylist(), asked):
+        found = [ids[table[w]] for w in words]
+        flat = np.fromiter(chain.from_iterable(found), np.uint32)
+        rows.append({"block": block, "part": part["part"][0].as_py(), "n": len(words), "n_ids": len(flat),
+                     "counts": _packed(np.fromiter(map(len, found), np.uint32, len(found))), "ids": _packed(flat)})
+    return pa.Table.from_pylist(rows, pa.schema({"block": pa.int64(), "part": pa.int32(), "n": pa.int32(), "n_ids": pa.int32(), "counts": pa.binary(), "ids": pa.binary()}))
 
-    @F.pandas_udf("array<int>")
-    def encode(column: pd.Series) -> pd.Series:
-        return pd.Series([np.array(e.ids, np.int32) for e in _tokenizer(definition).encode_batch(column.tolist(), add_special_tokens=False)], dtype=object)
 
-    return words.select("word").distinct().select("word", encode("word").alias("ids"))
-
-
-def _placed(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _placed(rows: pa.Table, answers: pa.Table) -> pa.Table:
     """Put the ids of a block's words where its texts have the words' numbers."""
-    by_number = words["ids"].combine_chunks().take(pa.array(np.argsort(words["number"].to_numpy())))
-    n_words = texts["n_words"].to_numpy()
-    numbers = [_unpacked(packed.as_py(), n) for packed, n in zip(texts["numbers"], n_words)]
-    found = by_number.take(pa.array(np.concatenate(numbers) if numbers else np.zeros(0, np.uint32)))
-    ends = found.offsets.to_numpy()[np.concatenate(([0], np.cumsum(n_words)))]
-    return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.flatten())})
+    answers, rows = answers.sort_by("part").to_pylist(), rows.sort_by([("part", "ascending")]).to_pylist()
+    order = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(r["packed"], r["n"]) for r in rows if r["part"] is not None)])
+    texts = [r for r in rows if r["part"] is None]
+    counts = np.concatenate([np.zeros(1, np.uint32), *(_unpacked(a["counts"], a["n"]) for a in answers)])
+    flat = np.concatenate([np.zeros(0, np.uint32), *(_unpacked(a["ids"], a["n_ids"]) for a in answers)]).astype(np.int32)
+    words = pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(flat)).take(pa.array(np.argsort(order)))
+    found = words.take(pa.array(np.concatenate([np.zeros(0, np.uint32), *(_unpacked(r["packed"], r["n"]) for r in texts)])))
+    ends = found.offsets.to_numpy()[np.cumsum([0, *(r["n"] for r in texts)])]
+    return pa.table({"doc_id": pa.array([r["doc_id"] for r in texts], pa.int64()), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found.flatten())})
+
+
+def _kept_by_block(rows: DataFrame, n_buckets: int) -> DataFrame:
+    """Write ``rows`` bucketed by block, so that what joins them later moves to them and they stay where they are."""
+    folder, spark = work_folder(rows.sparkSession, "words"), rows.sparkSession
+    if folder is None:
+        return rows.cache()
+    name = "words_" + uuid.uuid4().hex
+    rows.write.format("parquet").bucketBy(n_buckets, "block").option("path", f"{folder}/blocks").saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # its name only: the files are the checkpoint folder's
+    return table
 
 
 def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
@@ -146,15 +179,18 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     texts have no ids. Rows that repeat an id, or have none, are encoded like
     others; other columns are ignored. ``definition`` is the text of a
     tokenizer file, see ``read_tokenizer``.
+
+    The word table is cut into parts by a checksum of the word, a few per
+    partition of ``docs``, so a part keeps its size as the texts grow.
     """
-    vocabulary = Vocabulary(definition)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _numbered(batches, vocabulary), "block long, doc_id long, n_words int, numbers binary, words array<string>")
-    rows = materialize(rows, work_folder(docs.sparkSession, "words"), "numbered")
-    words = rows.where("words IS NOT NULL").select("block", F.posexplode("words").alias("number", "word"))
-    places = words.join(encode_words(words, definition), "word").select("block", "number", "ids")
-    texts = rows.where("words IS NULL").select(F.col("block").alias("of_block"), "doc_id", "n_words", "numbers")
-    return texts.groupBy("of_block").cogroup(places.groupBy("block")).applyInArrow(_placed, "doc_id long, ids array<int>")
+    vocabulary, n_tasks = Vocabulary(definition), max(2, docs.rdd.getNumPartitions())
+    blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        lambda batches: _numbered(batches, vocabulary, 4 * n_tasks), "block long, doc_id long, part int, n int, size int, packed binary")
+    blocks = _kept_by_block(blocks, n_tasks)
+    answers = blocks.where("part >= 0").select("block", "part", "size", "packed").groupBy("part").applyInArrow(
+        lambda part: _encoded(part, definition), "block long, part int, n int, n_ids int, counts binary, ids binary")
+    own = blocks.where("part IS NULL OR part < 0").select("block", "doc_id", "part", "n", "packed")
+    return own.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_placed, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
