@@ -31,7 +31,7 @@ from amplicore.sources.tables import read_table
 
 #: File of the tokenizer in the folder that the environment variable TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: A block is closed once it has this many distinct words, which bounds the memory for them.
+#: A block is closed once its texts have this many words in all, which bounds the memory for it; a longer text is a block by itself.
 BLOCK_WORDS = 1_000_000
 
 #: How byte-level tokenizers split a text into words.
@@ -115,7 +115,7 @@ def _words_of(block: int, number: dict[str, int], n_parts: int) -> list[dict]:
 
 def _numbered(batches, vocabulary: Vocabulary, n_parts: int):
     """Per text a row with the numbers of its words, and per block what ``_words_of`` gives."""
-    block, number = TaskContext.get().partitionId() << 32, {}
+    block, number, n_words = TaskContext.get().partitionId() << 32, {}, 0
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -124,9 +124,10 @@ def _numbered(batches, vocabulary: Vocabulary, n_parts: int):
                 if word not in number:
                     number[word] = len(number)
             rows.append({"block": block, "doc_id": doc_id, "n": len(words), "packed": _packed(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))})
-            if len(number) >= BLOCK_WORDS:
+            n_words += len(words)
+            if n_words >= BLOCK_WORDS:
                 rows += _words_of(block, number, n_parts)
-                block, number = block + 1, {}
+                block, number, n_words = block + 1, {}, 0
         yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
     if number:
         yield pa.RecordBatch.from_pylist(_words_of(block, number, n_parts), _BLOCKS)
