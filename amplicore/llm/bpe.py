@@ -13,7 +13,7 @@ import json
 import os
 import uuid
 from functools import cache
-from itertools import chain, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from zlib import crc32
 
@@ -33,6 +33,8 @@ from amplicore.sources.tables import read_table
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: A block is closed once its texts have this many words in all, which bounds the memory for it; a longer text is a block by itself.
 BLOCK_WORDS = 1_000_000
+#: Words encoded, and texts decoded, at a time: what the tokenizer and the lookup return is far larger than the words and texts.
+CHUNK_WORDS, CHUNK_TEXTS = 4096, 256
 
 #: How byte-level tokenizers split a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -137,11 +139,12 @@ def _encoded(part: pa.Table, definition: str) -> pa.Table:
     """Encode each distinct word of one part of the word table once, and answer every block that has it."""
     asked = [pa.decompress(packed.as_py(), size, "zstd", asbytes=True).split(b"\xff") for packed, size in zip(part["packed"], part["size"].to_pylist())]
     table = {word: i for i, word in enumerate(dict.fromkeys(word for words in asked for word in words))}
-    ids = [e.ids for e in _tokenizer(definition).encode_batch([w.decode() for w in table], add_special_tokens=False)]
-    rows = []
+    ids, rows = [], []
+    for words in batched(table, CHUNK_WORDS):
+        ids += [np.array(e.ids, np.uint32) for e in _tokenizer(definition).encode_batch([w.decode() for w in words], add_special_tokens=False)]
     for block, words in zip(part["block"].to_pylist(), asked):
         found = [ids[table[w]] for w in words]
-        flat = np.fromiter(chain.from_iterable(found), np.uint32)
+        flat = np.concatenate(found)
         rows.append({"block": block, "part": part["part"][0].as_py(), "n": len(words), "n_ids": len(flat),
                      "counts": _packed(np.fromiter(map(len, found), np.uint32, len(found))), "ids": _packed(flat)})
     return pa.Table.from_pylist(rows, pa.schema({"block": pa.int64(), "part": pa.int32(), "n": pa.int32(), "n_ids": pa.int32(), "counts": pa.binary(), "ids": pa.binary()}))
@@ -204,12 +207,12 @@ def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
     """
 
     def decode(batches):
-        pieces = _pieces(definition)
-        for batch in batches:
+        pieces = _pieces(definition).cast(pa.large_binary())
+        for batch in (b.slice(i, CHUNK_TEXTS) for b in batches for i in range(0, b.num_rows, CHUNK_TEXTS)):
             ids = batch["ids"]
             flat, counts = ids.flatten().to_numpy(zero_copy_only=False), ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             known = (flat >= 0) & (flat < len(pieces))
-            found = pieces.cast(pa.large_binary()).take(pa.array(np.where(known, flat, len(pieces) - 1)))
+            found = pieces.take(pa.array(np.where(known, flat, len(pieces) - 1)))
             offsets = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1)
             data = memoryview(found.buffers()[2] or b"")
             ends = offsets[np.concatenate(([0], np.cumsum(counts)))].tolist()
