@@ -13,6 +13,8 @@ from amplicore.operators import features as feat
 from amplicore.operators import models as mdl
 from amplicore.operators import reads as rd
 from amplicore.operators.ordinals import ordinal_by_range, ordinal_within
+from amplicore.operators.regression import principal_axes
+from amplicore.plans import features, models
 from amplicore.sources.reads import file_mate, file_run, file_stage, parse_sam
 
 
@@ -135,7 +137,7 @@ def test_biplot_matches_numpy_svd(spark):
     rows = [("T", f"f{i:02d}", term, float(x[i, j])) for i in range(12)
             for j, term in enumerate([mdl.INTERCEPT, mdl.T1D_TERM])]
     diffs = spark.createDataFrame(rows, "table_id string, feature_id string, term string, coef double")
-    got = sorted((r["feature_id"], r["pc1"], r["pc2"], r["explained_1"]) for r in mdl.differential_biplot(diffs).collect())
+    got = sorted((r["feature_id"], r["pc1"], r["pc2"], r["explained_1"]) for r in principal_axes(diffs).collect())
     xc = x - x.mean(axis=0)
     u, s, _ = np.linalg.svd(xc, full_matrices=False)
     scores = u * s
@@ -148,6 +150,32 @@ def test_biplot_matches_numpy_svd(spark):
         assert e1 == pytest.approx(s[0] ** 2 / (s ** 2).sum())
 
 
+def test_every_comparison_equals_a_fit_of_its_two_levels(spark, sf_small):
+    metadata, cells = features.metadata(spark, sf_small).cache(), features.cells(spark, sf_small).cache()
+    found = models.compare_factors(spark, sf_small).collect()
+    assert {(r.factor, r.base, r.level) for r in found} == {
+        ("t1d", "no", "yes"), ("antibiotics", "no", "yes"), *(("diet_composition", a, b) for a, b in [("beef", "horse"), ("beef", "horse_beef"), ("horse", "horse_beef")])}
+    for factor, base, level in [("t1d", "no", "yes"), ("diet_composition", "beef", "horse_beef")]:
+        own = metadata if factor == "t1d" else metadata.withColumn("t1d_bool", F.expr(f"CASE {factor} WHEN '{base}' THEN false WHEN '{level}' THEN true END"))
+        want = {(r.table_id, r.feature_id): r.coef for r in mdl.fit_differentials(cells, own).where(F.col("term") == mdl.T1D_TERM).collect()}
+        q2 = {r.table_id: r.q2 for r in mdl.pseudo_q2(cells, own).collect()}
+        rows = [r for r in found if (r.factor, r.base, r.level) == (factor, base, level)]
+        assert {(r.table_id, r.feature_id) for r in rows} == want.keys()
+        assert all(r.coef == pytest.approx(want[r.table_id, r.feature_id]) and r.q2 == pytest.approx(q2.get(r.table_id)) for r in rows)
+
+
+def test_adjusted_differentials_store_fit_and_axes(spark, sf_small, scratch):
+    spark.conf.set("amplicore.output.dir", scratch)
+    try:
+        rows = models.adjusted_differentials(spark, sf_small).collect()
+    finally:
+        spark.conf.unset("amplicore.output.dir")
+    assert {r.term for r in rows} == {"Intercept", "t1d[T.yes]", "antibiotics[T.yes]", "age"}
+    n = len({(r.table_id, r.feature_id) for r in rows})
+    assert len(rows) == 4 * n == 4 * spark.read.parquet(f"{scratch}/*/biplot").count()
+    assert all(0 < r.r2 < 1 for r in spark.read.parquet(f"{scratch}/*/fit_quality").collect())
+
+
 def test_pseudo_q2_matches_dense_computation(spark):
     rng = np.random.default_rng(11)
     n_s, n_f = 20, 6
