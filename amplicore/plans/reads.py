@@ -25,6 +25,16 @@ K = 31
 MIN_HOST_FRACTION = 0.5
 MIN_LENGTH = 45
 
+RESULT_COLUMNS = ["run_accession", "route", "raw_reads", "post_qc_reads", "non_human_reads",
+                  "frac_non_human_from_raw", "frac_non_human_from_qc"]
+
+
+def route_survival(routes: DataFrame, stats: DataFrame) -> DataFrame:
+    """Read survival of every routed run, with nulls for the stages that its route leaves out."""
+    ran = routes.select("run_accession", (F.col("route") != "skip").alias("post_qc_ran"), (F.col("route") == "deplete").alias("non_human_ran"))
+    counts = rd.survival(rd.stage_counts(stats), ran)
+    return routes.select("run_accession", "route").join(counts, "run_accession").select(*RESULT_COLUMNS)
+
 
 class ReadProcessing:
     """Reads of one data folder and every cleaning stage, as lazy DataFrames."""
@@ -107,13 +117,7 @@ class ReadProcessing:
         return rd.read_stats(self.staged(self.routed_filtered, self.routed_screened))
 
     def processed(self) -> DataFrame:
-        ran = self.routes.select(
-            "run_accession", "route",
-            (F.col("route") != "skip").alias("post_qc_ran"), (F.col("route") == "deplete").alias("non_human_ran"))
-        counts = rd.survival(rd.stage_counts(self.routed_stats), ran.drop("route"))
-        return ran.select("run_accession", "route").join(counts, "run_accession").select(
-            "run_accession", "route", "raw_reads", "post_qc_reads", "non_human_reads",
-            "frac_non_human_from_raw", "frac_non_human_from_qc")
+        return route_survival(self.routes, self.routed_stats)
 
     def write_outputs(self, out_dir: str, result: DataFrame) -> None:
         """Cleaned reads per run, stage and mate; statistics; quarantine; prep counts."""

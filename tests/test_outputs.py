@@ -118,8 +118,25 @@ def test_incremental_equals_batch(spark, sf_small, scratch):
         part.coalesce(1).write.parquet(staged)
         shutil.move(glob.glob(os.path.join(staged, "part-*.parquet"))[0], os.path.join(landing, f"records-{i}.parquet"))
     state = incremental.run_incremental(spark, sf_small, landing)
-    streamed = sorted(map(tuple, incremental.current_result(spark, state).collect()))
+    streamed = sorted(map(tuple, incremental.current_result(spark, sf_small, state).collect()))
     batch = sorted(map(tuple, reads.process_reads(spark, sf_small).select(*incremental.RESULT_COLUMNS).collect()))
     assert streamed == batch
     incremental.run_incremental(spark, sf_small, landing)
-    assert sorted(map(tuple, incremental.current_result(spark, state).collect())) == streamed
+    assert sorted(map(tuple, incremental.current_result(spark, sf_small, state).collect())) == streamed
+    kept = incremental.cleaned_reads(spark, sf_small, state)
+    assert kept.count() == kept.select("run_accession", "mate", "record_no").distinct().count()
+    by_run = {r.run_accession: r.n for r in kept.groupBy("run_accession").agg(F.count_if(F.col("non_human") & (F.col("mate") < 2)).alias("n")).collect()}
+    assert all(by_run.get(run, 0) == n for run, route, _, _, n, *_ in streamed if route == "deplete")
+
+
+def test_a_batch_cleans_only_the_slices_it_touches(spark, sf_small, scratch):
+    raw = spark.read.parquet(os.path.join(sf_small, "fastq_reads.parquet")).withColumn("run", F.substring_index(F.substring_index("file_name", ".", 1), "_", 1))
+    runs = [r.run for r in raw.groupBy("run").count().orderBy(F.desc("count"), "run").limit(4).collect()]
+    handle, state = incremental._process_batch(spark, sf_small, scratch), scratch
+    for n, run in enumerate(runs):
+        handle(raw.where(F.col("run") == run).drop("run"), n)
+    handle(raw.where(F.col("run") == runs[1]).limit(5).drop("run"), 4)  # some records again
+    written = [spark.read.parquet(path).select("run_accession").distinct().collect() for path in sorted(glob.glob(f"{state}/cleaned/*"))]
+    assert [{r.run_accession for r in rows} for rows in written] == [{run} for run in [*runs, runs[1]]]
+    want = {tuple(r) for r in reads.process_reads(spark, sf_small).where(F.col("run_accession").isin(runs)).collect()}
+    assert {tuple(r) for r in incremental.current_result(spark, sf_small, state).collect()} == want
