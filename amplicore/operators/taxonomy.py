@@ -72,20 +72,3 @@ def assign_taxonomy(placements: DataFrame, edges: DataFrame, tips: DataFrame) ->
             .select("seq_id", "node_id", F.col("a.ancestor_id").alias("ancestor_id"),
                     F.col("a.distance").alias("distance"), F.col("a.n_tips").alias("n_tips"),
                     F.col("a.lineage").alias("lineage")))
-
-
-def phylogenetic_diversity(cells: DataFrame, tree: DataFrame) -> DataFrame:
-    """Total branch length that the features of each sample span, up to the root, each branch counted once.
-
-    ``tree`` holds ``(node_id, parent_id, branch_length, seq)``; a feature's
-    node is the one with its sequence. Features without a node add nothing.
-    """
-    placed = tree.where(F.col("seq").isNotNull()).groupBy(F.col("seq").alias("feature_id")).agg(F.min("node_id").alias("node_id"))
-    above = ancestors(placed.select("node_id"), tree.select("node_id", "parent_id")).select("node_id", "ancestor_id")
-    placed = placed.join(above.select("node_id").distinct(), "node_id")
-    found = cells.select("table_id", "sample_id", "feature_id").join(placed, "feature_id", "left")
-    totals = found.groupBy("table_id", "sample_id").agg(F.count("*").alias("n_features"), F.count("node_id").alias("n_placed"))
-    branches = found.join(above, "node_id").select("table_id", "sample_id", F.col("ancestor_id").alias("node_id")).distinct()
-    spans = branches.join(tree.select("node_id", "branch_length"), "node_id").groupBy("table_id", "sample_id").agg(F.sum("branch_length").alias("faith_pd"))
-    return totals.join(spans, ["table_id", "sample_id"], "left").select(
-        "table_id", "sample_id", "n_features", "n_placed", F.coalesce("faith_pd", F.lit(0.0)).alias("faith_pd"))

@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amplicore.operators import features as feat
+from amplicore.operators import taxonomy as tax
+from amplicore.operators.phylogeny import SampleSpans, compare_groups, distance_pairs
 from amplicore.operators.sheets import tsv_cell, write_named_files
 from amplicore.plans.importer import SAMPLE_ATTRS_CTE, SAMPLES_CTE
 from amplicore.plans.sql_fragments import (
     CELLS_CTE, METADATA_CTE, SOURCES_CTE, TRACED_CTE, bool_sql, number_sql)
-from amplicore.operators import taxonomy as tax
 from amplicore.session import output_dir
 from amplicore.sources import documents as docs_src
 from amplicore.sources.features import (
-    feature_axis, read_feature_tables, read_sample_metadata, sample_axis, source_samples)
+    feature_axis, is_source, read_feature_tables, read_sample_metadata, sample_axis, source_samples)
 from amplicore.sources.tables import read_table
 
 OTU_HEADER = "#OTU ID"
@@ -44,7 +45,19 @@ def assign_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phylogenetic_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch length spanned by the features of every sample."""
-    return tax.phylogenetic_diversity(cells(spark, data_dir), read_table(spark, data_dir, "placement_tree"))
+    return SampleSpans(cells(spark, data_dir), read_table(spark, data_dir, "placement_tree")).diversity()
+
+
+def unifrac_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the spanned branches that only one of two samples has, for every two samples of a table."""
+    return distance_pairs(SampleSpans(cells(spark, data_dir), read_table(spark, data_dir, "placement_tree")).distance_blocks())
+
+
+def compare_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether hosts with the same diet have communities closer to each other than to those with another, per table."""
+    groups = metadata(spark, data_dir).where(~is_source(F.col("sample_source")) & F.col("diet_composition").isNotNull()).select(
+        "table_id", F.col("sample_name").alias("sample_id"), F.col("diet_composition").alias("label"))
+    return compare_groups(SampleSpans(cells(spark, data_dir), read_table(spark, data_dir, "placement_tree")), groups)
 
 
 def metadata(spark: SparkSession, data_dir: str) -> DataFrame:
