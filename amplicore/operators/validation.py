@@ -18,15 +18,29 @@ from amplicore.sources.templates import template_by_key
 NOT_PROVIDED = "not provided"
 
 
-def select_templates(runs: DataFrame, enriched: DataFrame, rules: DataFrame) -> DataFrame:
+def renamed_organism(enriched: DataFrame, runs: DataFrame, rules: DataFrame, template_file: str) -> DataFrame:
+    """``enriched`` with the scientific name that a template stands for in all ``runs``, their own as ``orig_scientific_name``."""
+    field = F.when(F.col("field") == "scientific_name", "orig_scientific_name").otherwise(F.col("field"))
+    name = rules.where(F.col("template_file") == template_file).agg(F.max("template_key")).first()[0]
+    own = enriched.where(F.col("field") != "orig_scientific_name").withColumn("field", field)
+    return own.unionByName(runs.select("run_accession", F.lit("scientific_name").alias("field"), F.lit(name).cast("string").alias("value"), F.lit("report").alias("source")))
+
+
+def select_templates(runs: DataFrame, enriched: DataFrame, rules: DataFrame, template_file: str | None = None) -> DataFrame:
     """``(run_accession, study_accession, scientific_name, template_file)`` per run.
 
+    A given ``template_file`` applies to all runs.
+
     The template is the file whose key equals the run's final scientific
     name exactly; on a shared key the greatest file name wins. Runs without
     a match keep a null template and pass through unvalidated.
     """
     names = (enriched.where(F.col("field") == "scientific_name")
              .select("run_accession", F.col("value").alias("scientific_name")))
+    if template_file:
+        if rules.where(F.col("template_file") == template_file).isEmpty():
+            raise ValueError(f"there is no template {template_file} with rules")
+        return runs.select("run_accession", "study_accession").join(names, "run_accession", "left").withColumn("template_file", F.lit(template_file))
     keys = template_by_key(rules).withColumnRenamed("template_key", "scientific_name")
     return (runs.select("run_accession", "study_accession")
             .join(names, "run_accession", "left")

@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from amplicore.operators import importer as imp
 from amplicore.operators import validation as val
-from amplicore.operators.sheets import sheet_lines, write_named_files
+from amplicore.operators.reads import attach_read_counts
+from amplicore.operators.sheets import write_named_files
+from amplicore.plans import import_files as files
+from amplicore.plans.reads import ReadProcessing
 from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
 from amplicore.session import (
-    checkpoint_dir, complete_attempts, materialize, output_dir, unique_subdir, work_folder, write_attempt)
+    checkpoint_dir, complete_attempts, file_states, materialize, output_dir, unique_subdir, work_folder, write_attempt)
 from amplicore.sources import documents as docs_src
 from amplicore.sources.lookup import load_type_lookup
 from amplicore.sources.runs import fastq_manifest, read_run_reports, write_runs
 from amplicore.sources.tables import read_table
-from amplicore.sources.templates import load_templates, shared_template_keys, template_file_report
+from amplicore.sources.templates import load_templates, shared_template_keys
 
 #: Sample fields shown as a wide sheet by :func:`pivot_attributes`.
 PIVOT_FIELDS = ["collection_date", "sample_type", "latitude", "longitude", "host_subject_id",
@@ -39,7 +42,13 @@ RESULT_COLUMNS = ["study_accession", "sample_name", "run_prefix", "prep_type", "
 
 @dataclass(frozen=True)
 class ImportOptions:
-    """Options of one import; filters compare case-insensitively."""
+    """Options of one import; filters compare case-insensitively.
+
+    ``first_runs`` takes only so many runs of each study, before any filter:
+    the first of its report, or with a ``seed`` random ones. ``template`` names
+    the one template that all runs are checked against. ``prefix`` starts the
+    names of the sheets.
+    """
 
     platforms: tuple[str, ...] = ("ILLUMINA",)
     strategies: tuple[str, ...] = ()
@@ -47,10 +56,14 @@ class ImportOptions:
     sources: tuple[str, ...] = ()
     max_prep: int = 10000
     config_keys: dict = field(default_factory=dict)
-
-    def stage_key(self) -> str:
-        """A short key naming staged rows computed with these filters."""
-        text = json.dumps(asdict(self), sort_keys=True, default=list)
+    first_runs: int = 0
+    seed: int | None = None
+    template: str | None = None
+    prefix: str = ""
+
+    def stage_key(self, inputs: list[tuple]) -> str:
+        """A short key naming rows staged with these options from ``inputs``, the states of the input files."""
+        text = json.dumps([asdict(self), inputs], sort_keys=True, default=list)
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -75,7 +88,11 @@ class StudyImport:
     # -- inputs -----------------------------------------------------------
     @cached_property
     def runs(self) -> DataFrame:
-        return read_run_reports(self.table("run_reports"))
+        runs, n = read_run_reports(self.table("run_reports")), self.options.first_runs
+        if n:
+            runs = imp.head_runs(runs, n).drop("rank") if self.options.seed is None else imp.sample_runs(runs, n, self.options.seed)
+            runs = self.keep(runs, "runs")
+        return runs
 
     @cached_property
     def documents(self) -> DataFrame:
@@ -129,9 +146,12 @@ class StudyImport:
     @cached_property
     def enriched(self) -> DataFrame:
         fresh = imp.enrich_runs(self.named, self.experiment_attrs, self.sample_attrs)
+        if self.options.template:
+            fresh = val.renamed_organism(fresh, self.named, self.rules, self.options.template)
         if not self.stage_dir:
             return self.keep(fresh, "enriched")
-        return stage(fresh, self.stage_dir, f"enriched-{self.options.stage_key()}")
+        inputs = file_states([self.table(name) for name in ("run_reports", "xml_documents", "templates")])
+        return stage(fresh, self.stage_dir, f"enriched-{self.options.stage_key(inputs)}")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -144,11 +164,15 @@ class StudyImport:
     # -- templates --------------------------------------------------------
     @cached_property
     def selected(self) -> DataFrame:
-        return val.select_templates(self.accepted, self.enriched, self.rules)
+        return val.select_templates(self.accepted, self.enriched, self.rules, self.options.template)
 
     @cached_property
     def defaults(self) -> DataFrame:
-        return val.apply_template_defaults(self.selected, self.enriched, self.rules)
+        filled = val.apply_template_defaults(self.selected, self.enriched, self.rules)
+        # columns that the import itself sets never take a default
+        own = F.explode(F.create_map(F.lit("sample_name"), "sample_name", F.lit("prep_file"), "prep_file")).alias("field", "own")
+        return filled.join(self.accepted.select("run_accession", own), ["run_accession", "field"], "left").select(
+            "run_accession", "field", F.coalesce("own", "value").alias("value"))
 
     @cached_property
     def values(self) -> DataFrame:
@@ -255,69 +279,21 @@ def _stage_root(spark: SparkSession) -> str | None:
 
 def run_import(spark: SparkSession, data_dir: str, out_dir: str,
                options: ImportOptions | None = None) -> DataFrame:
-    """Run an import and write every output under ``out_dir``.
+    """Run an import, write everything it gives and return the accepted runs.
 
-    Writes the runs table, sample and prep sheets, findings, rejected runs,
-    study configs and titles, template reports; returns the accepted runs.
-    Enriched runs are staged under ``out_dir/stages`` keyed by the options,
-    so a restart with the same options reuses them. Outputs go to a new
-    folder ``out_dir/import-<id>`` of each call.
+    Enriched runs are staged under ``out_dir/stages`` keyed by the options and
+    input files, so a restart with the same ones reuses them. Outputs go to a
+    new folder ``out_dir/import-<id>`` of each call, see
+    :func:`amplicore.plans.import_files.write_import`.
     """
     job = StudyImport(spark, data_dir, options, stage_dir=os.path.join(out_dir, "stages"))
-    out_dir = unique_subdir(out_dir, "import")
-    write_runs(job.runs, os.path.join(out_dir, "runs"))
-    job.rejected.write.parquet(os.path.join(out_dir, "rejected"))
-    template_file_report(job.table("templates")).write.parquet(os.path.join(out_dir, "template_files"))
-    shared_template_keys(job.rules).write.parquet(os.path.join(out_dir, "shared_keys"))
-    findings = (job.value_findings.unionByName(job.declared_findings)
-                .join(job.accepted.select("run_accession", "study_accession"), "run_accession")
-                .unionByName(val.no_template_findings(job.selected)
-                             .select("run_accession", "template_file", "field", "value", "kind",
-                                     "study_accession")))
-    findings.write.partitionBy("study_accession").parquet(os.path.join(out_dir, "findings"))
-    write_named_files(summary_lines(job.summary), os.path.join(out_dir, "findings_reports"))
-    write_named_files(config_lines(job, options or ImportOptions()), os.path.join(out_dir, "configs"))
-    write_sample_sheet_files(job.sample_sheet_cells(), os.path.join(out_dir, "sheets"))
-    write_prep_sheet_files(job.prep_sheet_cells(), os.path.join(out_dir, "sheets"))
+    files.write_import(job, unique_subdir(out_dir, "import"))
     return job.result()
 
 
-def write_sample_sheet_files(cells: DataFrame, folder: str) -> list[str]:
-    """Write one sample sheet per study, one line per sample."""
-    name = F.concat(F.col("study_accession"), F.lit("_sample_info.tsv"))
-    return write_named_files(sheet_lines(cells, ["study_accession"], "sample_name", "row_ord", "sample_name", name), folder)
-
-
-def write_prep_sheet_files(cells: DataFrame, folder: str) -> list[str]:
-    """Write one prep sheet per study, prep file and part, one line per run."""
-    name = F.format_string("%s_prep_info_%s_part%d.tsv", "study_accession", "prep_file", "part")
-    return write_named_files(sheet_lines(cells, ["study_accession", "prep_file", "part"], "run_prefix", "row_ord", "sample_name", name,
-                                         ["study_accession", "prep_file"], "sample_name"), folder)
-
-
-def summary_lines(summary: DataFrame) -> DataFrame:
-    cols = ["template_file", "field", "value", "kind", "n_rows"]
-    body = summary.select(
-        F.concat(F.col("study_accession"), F.lit("_validation_findings.tsv")).alias("file_name"),
-        F.lit(0).alias("line_ord"),
-        F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]).alias("line"))
-    header = summary.select("study_accession").distinct().select(
-        F.concat(F.col("study_accession"), F.lit("_validation_findings.tsv")).alias("file_name"),
-        F.lit(-1).alias("line_ord"), F.lit("\t".join(cols)).alias("line"))
-    return body.unionByName(header)
-
-
-def config_lines(job: StudyImport, options: ImportOptions) -> DataFrame:
-    accessions = job.runs.select("study_accession").distinct()
-    configs = imp.study_configs(accessions, job.study_docs)
-    ids = imp.resolve_study_ids(accessions, job.study_docs).select("study_accession", "primary_ebi_id",
-                                                                    "secondary_ebi_id")
-    rendered = imp.render_study_config(configs, ids, options.config_keys)
-    config = rendered.select(F.concat("study_accession", F.lit("_study_config.txt")).alias("file_name"),
-                             F.lit(0).alias("line_ord"), F.col("config_text").alias("line"))
-    title = rendered.select(F.concat("study_accession", F.lit("_study_title.txt")).alias("file_name"),
-                            F.lit(0).alias("line_ord"), F.col("title_text").alias("line"))
-    return config.unionByName(title)
+def new_folder(spark: SparkSession, job: str) -> str | None:
+    """A new folder for what a job writes: under the output folder if one is set, else the checkpoint folder."""
+    return output_dir(spark, job) or work_folder(spark, job)
 
 
 # ---------------------------------------------------- individual queries
@@ -331,8 +307,52 @@ def _docs(spark, data_dir) -> DataFrame:
 
 
 def import_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted ILLUMINA runs with sample names, prep types, prep files and parts."""
-    return StudyImport(spark, data_dir).result()
+    """Import all studies: write every file and return the accepted runs with sample names, prep types, prep files and parts."""
+    job = StudyImport(spark, data_dir, stage_dir=_stage_root(spark))
+    if folder := new_folder(spark, "import"):
+        files.write_import(job, folder)
+    return job.result()
+
+
+def write_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the files of an import of all studies into a new folder and list them with their line counts."""
+    folder = new_folder(spark, "import-files")
+    if not folder:
+        raise ValueError("writing files needs an output folder or spark.checkpoint.dir")
+    return files.written_files(spark, files.write_import(StudyImport(spark, data_dir), folder))
+
+
+def import_subset(spark: SparkSession, data_dir: str, n: int = 5, template: str = "generic_template.yml", prefix: str = "pilot", seed: int | None = None) -> DataFrame:
+    """Import a pilot of every study: its first runs, or random ones by ``seed``, checked against one template.
+
+    Writes the import's files; the returned runs name the sheets that hold them
+    and count their findings.
+    """
+    job = StudyImport(spark, data_dir, ImportOptions(first_runs=n, template=template, prefix=prefix, seed=seed))
+    if folder := new_folder(spark, "import-subset"):
+        files.write_import(job, folder)
+    names = job.enriched.where(F.col("field").isin("scientific_name", "orig_scientific_name")).groupBy("run_accession").pivot(
+        "field", ["orig_scientific_name", "scientific_name"]).agg(F.first("value"))
+    findings = job.value_findings.groupBy("run_accession").agg(F.count(F.lit(1)).alias("n_findings"))
+    return job.accepted.drop("scientific_name").join(names, "run_accession", "left").join(findings, "run_accession", "left").select(
+        "run_prefix", "study_accession", "sample_name", "prep_type", "orig_scientific_name", "scientific_name", F.coalesce("n_findings", F.lit(0)).alias("n_findings"),
+        files.sample_sheet_name(prefix).alias("sample_sheet"), files.prep_sheet_name(prefix).alias("prep_sheet"))
+
+
+READ_COUNTS = ["raw_reads", "post_qc_reads", "non_human_reads", "frac_non_human_from_raw", "frac_non_human_from_qc"]
+
+
+def add_read_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the prep sheets with the read counts of every run as further columns, and return the runs with their counts."""
+    job = StudyImport(spark, data_dir)
+    counts = attach_read_counts(job.accepted, ReadProcessing(spark, data_dir).processed().drop("route"))
+    counts = job.keep(counts.select("run_prefix", "run_accession", "study_accession", "sample_name", "prep_file", "part", "row_ord", *READ_COUNTS), "counts")
+    entries = F.explode(F.create_map(*[x for c in READ_COUNTS for x in (F.lit(c), F.col(c).cast("string"))])).alias("field", "value")
+    if folder := new_folder(spark, "prep-sheets"):
+        cells = job.prep_sheet_cells()
+        cells = cells.unionByName(counts.select("*", entries).where("value IS NOT NULL").select(cells.columns))
+        write_named_files(files.prep_sheet_lines(cells), folder)
+    return counts.drop("run_accession", "row_ord")
 
 
 def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,13 +362,16 @@ def import_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     recomputing them; changed filters give a different stage key.
     """
     job = StudyImport(spark, data_dir, stage_dir=_stage_root(spark))
-    job.enriched  # writes the stage, or reuses a complete one written with the same options
+    job.enriched  # writes the stage, or reuses a complete one written with the same options from the same files
     return job.result()
 
 
 def read_run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical runs, one per distinct report row."""
-    return _runs(spark, data_dir)
+    """Canonical runs, one per distinct report row; stored as a table partitioned by study."""
+    runs = _runs(spark, data_dir)
+    if folder := new_folder(spark, "runs"):
+        write_runs(runs, os.path.join(folder, "runs"))
+    return runs
 
 
 def parse_sample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,12 +392,21 @@ def resolve_study_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def study_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title, alias, abstract and description of every study, written as a config and a title file each."""
     accessions = _runs(spark, data_dir).select("study_accession").distinct()
-    return imp.study_configs(accessions, docs_src.parse_study_documents(_docs(spark, data_dir)))
+    documents = materialize(docs_src.parse_study_documents(_docs(spark, data_dir)), work_folder(spark, "study-documents"), "documents")
+    if folder := new_folder(spark, "study-configs"):
+        write_named_files(files.config_lines(accessions, documents, {}), folder)
+    return imp.study_configs(accessions, documents)
 
 
 def load_templates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_templates(read_table(spark, data_dir, "templates"))
+    """The rules of all templates; files that give none and keys that several share are reported in tables."""
+    templates = read_table(spark, data_dir, "templates")
+    rules = load_templates(templates)
+    if folder := new_folder(spark, "templates"):
+        files.write_template_reports(templates, rules, folder)
+    return rules
 
 
 def load_type_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,7 +436,10 @@ def derive_sample_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final fields of every run with usable documents; the others are written with the reason."""
     job = StudyImport(spark, data_dir, ImportOptions(platforms=()))
+    if folder := new_folder(spark, "enriched"):
+        job.rejected.write.parquet(os.path.join(folder, "rejected"))
     runs = imp.usable_runs(job.runs, job.sample_docs, job.experiment_docs)
     return imp.enrich_runs(runs, job.experiment_attrs, job.sample_attrs)
 
@@ -450,7 +485,12 @@ def normalize_sample_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StudyImport(spark, data_dir).selected.select("run_accession", "scientific_name", "template_file")
+    """The template of every accepted run; runs without one and keys that several files share are reported in tables."""
+    job = StudyImport(spark, data_dir)
+    if folder := new_folder(spark, "selected-templates"):
+        val.no_template_findings(job.selected).write.parquet(os.path.join(folder, "findings"))
+        shared_template_keys(job.rules).write.parquet(os.path.join(folder, "shared_keys"))
+    return job.selected.select("run_accession", "scientific_name", "template_file")
 
 
 def apply_template_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,7 +506,12 @@ def validate_declared_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return StudyImport(spark, data_dir).summary
+    """Findings counted per study, template, field, value and kind; written as one report per study."""
+    job = StudyImport(spark, data_dir)
+    summary = job.keep(job.summary, "summary")
+    if folder := new_folder(spark, "findings"):
+        write_named_files(files.findings_lines(summary), folder)
+    return summary
 
 
 def split_sample_prep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -483,18 +528,20 @@ def amplicon_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_sample_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sample sheets of all studies into a new folder and return their cells."""
-    cells = StudyImport(spark, data_dir).sample_sheet_cells()
-    if folder := output_dir(spark, "sample-sheets") or work_folder(spark, "sample-sheets"):
-        write_sample_sheet_files(cells, folder)
+    job = StudyImport(spark, data_dir)
+    cells = job.keep(job.sample_sheet_cells(), "sample_cells")
+    if folder := new_folder(spark, "sample-sheets"):
+        write_named_files(files.sample_sheet_lines(cells), folder)
     return cells.select(
         "study_accession", "sample_name", "field", "value")
 
 
 def write_prep_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the prep sheets of all studies into a new folder and return their cells."""
-    cells = StudyImport(spark, data_dir).prep_sheet_cells()
-    if folder := output_dir(spark, "prep-sheets") or work_folder(spark, "prep-sheets"):
-        write_prep_sheet_files(cells, folder)
+    job = StudyImport(spark, data_dir)
+    cells = job.keep(job.prep_sheet_cells(), "prep_cells")
+    if folder := new_folder(spark, "prep-sheets"):
+        write_named_files(files.prep_sheet_lines(cells), folder)
     return cells.select(
         "study_accession", "prep_file", "part", "run_prefix", "sample_name", "field", "value")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import gzip
 import os
@@ -63,7 +64,7 @@ def test_import_writes_sheets(spark, sf_small, scratch):
     out = os.path.join(scratch, "import")
     accepted = importer.run_import(spark, sf_small, out).collect()
     out = only(os.path.join(out, "import-*"))
-    sheets = os.path.join(out, "sheets")
+    sheets = os.path.join(out, "files")
     studies = {r["study_accession"] for r in accepted}
     for study in studies:
         with open(os.path.join(sheets, f"{study}_sample_info.tsv")) as fh:
@@ -79,11 +80,59 @@ def test_import_writes_sheets(spark, sf_small, scratch):
         assert len(names) == len(set(names))
         n_lines += len(names)
     assert n_lines == len(accepted)
-    assert os.path.isdir(os.path.join(out, "findings")) and os.path.isdir(os.path.join(out, "rejected"))
-    assert len(glob.glob(os.path.join(out, "configs", "*_study_config.txt"))) == len(
+    assert os.path.isdir(os.path.join(out, "findings")) and glob.glob(os.path.join(sheets, "*_rejected_runs.tsv"))
+    assert len(glob.glob(os.path.join(sheets, "*_study_config.txt"))) == len(
         importer.study_configs(spark, sf_small).collect())
 
 
+def test_import_files_are_listed_with_their_lines(spark, sf_small, output):
+    rows = importer.write_import_files(spark, sf_small).collect()
+    folder = only(os.path.join(output, "import-files-*", "files"))
+    assert {r.file_name for r in rows} == set(os.listdir(folder)) - {n for n in os.listdir(folder) if n.startswith((".", "_"))}
+    assert {r.kind for r in rows} == {"runs", "sample", "prep", "findings", "rejected", "config", "title"}
+    for r in rows:
+        assert r.file_name.startswith(r.study_accession + "_")
+        if r.n_lines is None:
+            assert r.kind in ("config", "title")
+            continue
+        with open(os.path.join(folder, r.file_name), newline="") as fh:
+            read = list(csv.reader(fh, delimiter="\t"))
+        assert len(read) == r.n_lines > 1 and len({len(line) for line in read}) == 1
+        assert r.n_columns == (len(read[0]) if r.kind in ("sample", "prep") else None)
+    accepted = importer.import_studies(spark, sf_small).count()
+    assert sum(r.n_lines - 1 for r in rows if r.kind == "prep") == accepted
+    runs = importer.read_run_reports_job(spark, sf_small)
+    assert sum(r.n_lines - 1 for r in rows if r.kind == "runs") == runs.count()
+
+
+def test_read_counts_are_in_the_prep_sheets(spark, sf_small, output):
+    rows = {r.run_prefix: r for r in importer.add_read_counts(spark, sf_small).collect()}
+    want = {r.run_accession: r for r in reads.process_reads(spark, sf_small).collect()}
+    assert rows.keys() == {r.run_prefix for r in importer.import_studies(spark, sf_small).collect()}
+    assert all(r.raw_reads == (want[run].raw_reads if run in want else None) for run, r in rows.items()) and any(r.raw_reads for r in rows.values())
+    seen = 0
+    for path in glob.glob(os.path.join(output, "prep-sheets-*", "*.tsv")):
+        with open(path, newline="") as fh:
+            for line in csv.DictReader(fh, delimiter="\t"):
+                counted = rows[line["run_prefix"]].raw_reads
+                assert line.get("raw_reads", "") == ("" if counted is None else str(counted))
+                seen += counted is not None
+    assert seen == sum(r.raw_reads is not None for r in rows.values())
+
+
+def test_pilot_import(spark, sf_small, output):
+    rows = importer.import_subset(spark, sf_small).collect()
+    first = {r.run_accession for r in importer.head_runs(spark, sf_small).collect()}
+    assert rows and {r.run_prefix for r in rows} <= first
+    assert len({r.scientific_name for r in rows}) == 1 and any(r.n_findings for r in rows)
+    folder = only(os.path.join(output, "import-subset-*", "files"))
+    for r in rows:
+        with open(os.path.join(folder, r.prep_sheet), newline="") as fh:
+            assert r.run_prefix in {line["run_prefix"] for line in csv.DictReader(fh, delimiter="\t")}
+        with open(os.path.join(folder, r.sample_sheet), newline="") as fh:
+            assert r.sample_name in {line["sample_name"] for line in csv.DictReader(fh, delimiter="\t")}
+
+
 def test_fastq_files(spark, sf_tiny, output):
     counts = {r["file_name"]: r["n_records"] for r in reads.write_fastq_files(spark, sf_tiny).collect()}
     assert counts
@@ -140,3 +189,34 @@ def test_a_batch_cleans_only_the_slices_it_touches(spark, sf_small, scratch):
     assert [{r.run_accession for r in rows} for rows in written] == [{run} for run in [*runs, runs[1]]]
     want = {tuple(r) for r in reads.process_reads(spark, sf_small).where(F.col("run_accession").isin(runs)).collect()}
     assert {tuple(r) for r in incremental.current_result(spark, sf_small, state).collect()} == want
+
+
+def test_import_sets_its_own_columns(spark, sf_small):
+    accepted = {r.run_accession: r for r in importer.StudyImport(spark, sf_small).accepted.collect()}
+    filled = importer.apply_template_defaults(spark, sf_small).where(F.col("field").isin("sample_name", "prep_file")).collect()
+    assert filled and all(r.value == accepted[r.run_accession][r.field] for r in filled)
+
+
+def test_import_steps_leave_their_reports(spark, sf_small, output):
+    importer.read_run_reports_job(spark, sf_small)
+    importer.load_templates_job(spark, sf_small)
+    importer.enrich_runs(spark, sf_small)
+    selected = importer.select_templates(spark, sf_small)
+    summary = importer.violation_summary(spark, sf_small)
+    configs = importer.study_configs(spark, sf_small)
+    read = lambda pattern: spark.read.parquet(only(os.path.join(output, pattern)))
+    assert read("runs-*/runs").count() == read("runs-*/runs").select("run_accession").distinct().count() > 0
+    assert {r.template_file for r in read("templates-*/template_files").collect()} == {"broken_template.yml", "empty_template.yml"}
+    assert all(len(r.files) > 1 and r.winner == max(r.files) for r in read("templates-*/shared_keys").collect())
+    assert {r.reason for r in read("enriched-*/rejected").collect()} <= {"no sample document", "no experiment document"}
+    assert read("selected-templates-*/findings").count() == selected.where("template_file IS NULL").count()
+    reports = glob.glob(os.path.join(output, "findings-*", "*_validation_errors.tsv"))
+    assert len(reports) == summary.select("study_accession").distinct().count()
+    assert len(glob.glob(os.path.join(output, "study-configs-*", "*_study_title.txt"))) == configs.count()
+
+
+def test_changed_inputs_are_not_taken_from_the_stage(spark, sf_small, sf_tiny):
+    one = {r.run_prefix for r in importer.import_restart(spark, sf_tiny).collect()}
+    assert {r.run_accession for r in importer.StudyImport(spark, sf_tiny, stage_dir=importer._stage_root(spark)).enriched.select("run_accession").distinct().collect()} == one
+    other = importer.StudyImport(spark, sf_small, stage_dir=importer._stage_root(spark))
+    assert {r.run_accession for r in other.enriched.select("run_accession").distinct().collect()} == {r.run_accession for r in other.accepted.collect()}
