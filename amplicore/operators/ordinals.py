@@ -47,29 +47,55 @@ def ordinal_within(df: DataFrame, keys: list[str], order: str, tiebreak: list[st
     return out_df.withColumn(out, F.col(out).cast("int"))
 
 
-def ordinal_by_range(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
-    """Add ``out``: 0-based position of each row in its ``keys`` group, ordered by ``order``.
+def _placed_by_range(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows sorted over all tasks by ``by``: ``__part`` numbers the tasks and ``__row`` the rows.
 
     Spark samples the rows for range bounds, so every task sorts a similar
     share of them, however large a group is and whatever its values have in
-    common. Each task's rows are numbered as they lie, and the counts per
-    group and task give the offsets. The sorted rows are written to the
-    shared checkpoint folder first, as a second sample could give other
-    bounds. Nulls sort first; rows that are equal in ``order`` get different
-    positions in any order, and may be spread over tasks.
+    common. The sorted rows are written to the shared checkpoint folder, as a
+    second sample could give other bounds. Nulls sort first; rows that are equal
+    in ``by`` stand in any order, and may be spread over tasks.
     """
-    placed = df.withColumn("__tie", F.monotonically_increasing_id())
-    by = [*keys, *order, "__tie"]
-    placed = placed.repartitionByRange(*by).sortWithinPartitions(*by).drop("__tie").withColumn("__row", F.monotonically_increasing_id())
-    placed = materialize(placed, work_folder(df.sparkSession, "ordinals"), "rows").withColumn("__part", F.shiftright("__row", 33))
-    counts = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
-    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = counts.select(*[F.col(k).alias(f"__key_{k}") for k in keys], F.col("__part").alias("__of"),
-                           (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"))
-    same = F.col("__part") == F.col("__of")
+    by = [*by, "__tie"]
+    placed = df.withColumn("__tie", F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by).drop("__tie")
+    placed = placed.withColumn("__row", F.monotonically_increasing_id())
+    return materialize(placed, work_folder(df.sparkSession, "ordinals"), "rows").withColumn("__part", F.shiftright("__row", 33))
+
+
+def _with_part_values(placed: DataFrame, values: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``values(*keys, __part, ...)`` to the rows, null keys included."""
+    other = values.withColumnsRenamed({k: f"__key_{k}" for k in [*keys, "__part"]})
+    same = F.col("__part") == F.col("__key___part")
     for k in keys:
         same &= F.col(k).eqNullSafe(F.col(f"__key_{k}"))
-    return placed.join(shifts, same).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(out))
+    return placed.join(other, same)
+
+
+def ordinal_by_range(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
+    """Add ``out``: 0-based position of each row in its ``keys`` group, ordered by ``order``.
+
+    Each task's rows are numbered as they lie, and the counts per group and
+    task give the offsets.
+    """
+    placed = _placed_by_range(df, [*keys, *order])
+    counts = placed.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = counts.select(*keys, "__part", (F.coalesce(F.sum("__n").over(before), F.lit(0)) - F.col("__first")).alias("__shift"))
+    return _with_part_values(placed, shifts, keys).select(*df.columns, (F.col("__row") + F.col("__shift")).alias(out))
+
+
+def running_sums(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, str]) -> DataFrame:
+    """Add, for each ``out: column`` of ``sums``, the column's sum over the rows of the same group up to each row.
+
+    Each task adds up its own stretch of a group, and the totals per group and
+    task are added to the later ones.
+    """
+    placed = _placed_by_range(df, [*keys, *order])
+    totals = placed.groupBy(*keys, "__part").agg(*[F.sum(c).alias(f"__sum_{out}") for out, c in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(*keys, "__part", *[F.coalesce(F.sum(f"__sum_{out}").over(before), F.lit(0)).alias(f"__before_{out}") for out in sums])
+    own = Window.partitionBy(*keys, "__part").orderBy("__row").rowsBetween(Window.unboundedPreceding, 0)
+    return _with_part_values(placed, earlier, keys).select(*df.columns, *[(F.sum(c).over(own) + F.col(f"__before_{out}")).alias(out) for out, c in sums.items()])
 
 
 def stable_hash(*cols: Column | str) -> Column:

@@ -12,7 +12,7 @@ from amplicore.functions.text import runinfo_header, scrub
 from amplicore.operators import features as feat
 from amplicore.operators import models as mdl
 from amplicore.operators import reads as rd
-from amplicore.operators.ordinals import ordinal_by_range, ordinal_within
+from amplicore.operators.ordinals import ordinal_by_range, ordinal_within, running_sums
 from amplicore.operators.regression import principal_axes
 from amplicore.plans import features, models
 from amplicore.sources.reads import file_mate, file_run, file_stage, parse_sam
@@ -251,6 +251,15 @@ def test_ordinals_of_ids_with_a_common_prefix_are_spread(spark):
     assert found.select("s", "n").schema["n"].dataType.typeName() == "long"
 
 
+def test_running_sums_over_several_tasks(spark):
+    rng = np.random.default_rng(8)
+    rows = [(None if i % 4 == 0 else "g", float(v), int(n)) for i, (v, n) in enumerate(zip(rng.permutation(20000), rng.integers(0, 9, 20000)))]
+    found = running_sums(spark.createDataFrame(rows, "g string, v double, n long"), ["g"], ["v"], {"total": "n"}).collect()
+    for group in (None, "g"):
+        own = sorted((r.v, r.n, r.total) for r in found if r.g == group)
+        assert [t for *_, t in own] == np.cumsum([n for _, n, _ in own]).tolist()
+
+
 def test_stratified_folds_balanced(spark):
     samples = spark.createDataFrame([("T", f"s{i}", "ab"[i % 2] if i < 23 else "c") for i in range(29)],
                                     "table_id string, sample_id string, label string")
