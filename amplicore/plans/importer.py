@@ -28,8 +28,8 @@ from amplicore.plans.sql_fragments import RUNS_CTE, scrub_sql
 from amplicore.session import (
     checkpoint_dir, complete_attempts, file_states, materialize, output_dir, unique_subdir, work_folder, write_attempt)
 from amplicore.sources import documents as docs_src
-from amplicore.sources.lookup import load_type_lookup
-from amplicore.sources.runs import fastq_manifest, read_run_reports, write_runs
+from amplicore.sources.lookup import load_type_lookup, read_type_lookup
+from amplicore.sources.runs import fastq_manifest, read_report_files, read_run_reports, write_runs
 from amplicore.sources.tables import read_table
 from amplicore.sources.templates import load_templates, shared_template_keys
 
@@ -71,7 +71,8 @@ class StudyImport:
     """The lazy plan of one import over a data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, options: ImportOptions | None = None,
-                 stage_dir: str | None = None):
+                 stage_dir: str | None = None, tables: dict[str, DataFrame] | None = None):
+        self.tables = tables or {}  # used in place of those of the data folder
         self.spark = spark
         self.data_dir = data_dir
         self.options = options or ImportOptions()
@@ -83,7 +84,7 @@ class StudyImport:
         return materialize(df, self.work_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.data_dir, name)
 
     # -- inputs -----------------------------------------------------------
     @cached_property
@@ -339,6 +340,20 @@ def import_subset(spark: SparkSession, data_dir: str, n: int = 5, template: str
         files.sample_sheet_name(prefix).alias("sample_sheet"), files.prep_sheet_name(prefix).alias("prep_sheet"))
 
 
+def import_from_files(spark: SparkSession, data_dir: str, report_files: list[str] | str, lookup_file: str) -> DataFrame:
+    """Accepted runs of an import that reads its runs and its sample-type lookup from text files.
+
+    Documents and templates are tables of ``data_dir``. Each run has the simple
+    type of its sample, null if the lookup has none.
+    """
+    tables = {"run_reports": read_report_files(spark, report_files), "type_lookup": read_type_lookup(spark, lookup_file)}
+    folder = work_folder(spark, "report-files")
+    job = StudyImport(spark, data_dir, tables={name: materialize(table, folder, name) for name, table in tables.items()})
+    types = job.sample_types.select(F.col("accession").alias("sample_accession"), "simple_sample_type")
+    return job.accepted.join(types, "sample_accession", "left").select(
+        "run_prefix", "study_accession", "sample_name", "prep_type", "prep_file", "part", "simple_sample_type")
+
+
 READ_COUNTS = ["raw_reads", "post_qc_reads", "non_human_reads", "frac_non_human_from_raw", "frac_non_human_from_qc"]
 
 

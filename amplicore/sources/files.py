@@ -10,6 +10,12 @@ the driver: only headers (schemas) are read there.
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import count, islice
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -84,20 +90,48 @@ def read_biom_json(spark: SparkSession, paths: list[str] | str) -> DataFrame:
 def read_fastq_text(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """FASTQ text (plain or gzipped) -> ``(file_name, record_no, read_name, seq, qual)``.
 
-    A gzipped file is read by one task, so its lines keep file order in
-    ``monotonically_increasing_id``; the four lines of a record are
-    numbered per file and gathered by record. Quality lines may start with
-    '@'; only the position within the record decides what a line is.
+    A large plain file is read in many pieces. The lines of each piece are
+    counted, and the counts of the earlier pieces of a file give the number of
+    each line in it, so the four lines of a record meet wherever the file was
+    cut. Only the position within the record decides what a line is: quality
+    lines may start with '@'.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+                                          F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("o"), "value")
+    pieces = lines.groupBy("path", "piece").agg(F.count(F.lit(1)).alias("n"), F.min("o").alias("first"))
+    before = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = pieces.select("path", "piece", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    numbered = lines.join(shifts, ["path", "piece"]).withColumn("n", F.col("o") + F.col("shift"))
+    part = lambda k: F.max(F.when(F.col("n") % 4 == k, F.col("value")))
+    return (numbered.groupBy("path", "file_name", F.floor(F.col("n") / 4).alias("record_no"))
+            .agg(part(0).alias("read_name"), part(1).alias("seq"), part(3).alias("qual"))
+            .select("file_name", "record_no", "read_name", "seq", "qual"))
+
+
+def read_delimited(spark: SparkSession, paths: list[str] | str, columns: list[str], sep: str = "\t") -> DataFrame:
+    """Headed text tables as ``columns``, all text, found by the names in each file's own header.
+
+    Columns may stand in any order and differ between files; one that a file
+    lacks is null, as is an empty cell. White space stays. Quoted cells may hold
+    separators, doubled quotes and line breaks. Every row has its file in
+    ``path`` and its place there in ``line_no``, counted from 0. A file is read
+    by one task, as only its start tells where its quoted cells end.
     """
-    lines = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("o"), "value")
-    numbered = lines.withColumn("n", F.row_number().over(Window.partitionBy("file_name").orderBy("o")) - 1)
-    kinds = numbered.select("file_name", F.floor(F.col("n") / 4).alias("record_no"),
-                            (F.col("n") % 4).alias("k"), "value")
-    return (kinds.groupBy("file_name", "record_no")
-            .agg(*[F.max(F.when(F.col("k") == i, F.col("value"))).alias(c)
-                   for i, c in [(0, "read_name"), (1, "seq"), (3, "qual")]])
-            .select("file_name", F.col("record_no").cast("long"), "read_name", "seq", "qual"))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        schema = pa.schema([("path", pa.string()), ("line_no", pa.int64()), *((c, pa.string()) for c in columns)])
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                rows = csv.DictReader(io.StringIO(content.decode("utf-8-sig"), newline=""), delimiter=sep)
+                for start in count(0, 10_000):
+                    lot = [{"path": path, "line_no": start + i} | {c: row.get(c) or None for c in columns} for i, row in enumerate(islice(rows, 10_000))]
+                    if not lot:
+                        break
+                    yield pa.RecordBatch.from_pylist(lot, schema)
+
+    found = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return found.mapInArrow(parse, ", ".join(["path string", "line_no long", *(f"`{c}` string" for c in columns)]))
 
 
 def read_fasta(spark: SparkSession, paths: list[str] | str) -> DataFrame:

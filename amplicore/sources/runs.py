@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amplicore.sources.files import read_delimited
+
 #: Report columns of a canonical run, in sheet order.
 RUN_COLUMNS = [
     "run_accession", "study_accession", "row_ord", "sample_accession", "experiment_accession",
@@ -51,6 +53,20 @@ def read_run_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+#: Columns of a run report that the import uses.
+REPORT_COLUMNS = ["run_accession", "study_accession", "report_line", "secondary_sample_accession", "experiment_accession", "instrument_platform", "instrument_model",
+                  "library_strategy", "library_source", "library_layout", "library_name", "scientific_name", "fastq_ftp"]
+
+
+def read_report_files(spark: SparkSession, paths: list[str] | str, more: list[str] | None = None) -> DataFrame:
+    """Tab-separated run reports, one or several files per study, as the table that :func:`read_run_reports` takes.
+
+    ``more`` names further columns to keep.
+    """
+    rows = read_delimited(spark, paths, [*REPORT_COLUMNS, *(more or [])])
+    return rows.drop("path", "line_no").withColumn("report_line", F.col("report_line").cast("long"))
+
+
 def write_runs(runs: DataFrame, path: str) -> None:
     """Store canonical runs as Parquet partitioned by study."""
     (runs.repartition("study_accession")

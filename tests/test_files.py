@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from amplicore.plans import features, reads
 from amplicore.plans.features import matrix_lines
 from amplicore.operators.sheets import write_named_files
-from amplicore.sources import files
+from amplicore.sources import files, lookup, runs
 from amplicore.sources.features import feature_axis, sample_axis
 
 
@@ -86,3 +86,36 @@ def test_write_table_round_trip(spark, scratch):
     files.write_table(df, scratch, "t.tsv")
     back = spark.read.csv(os.path.join(scratch, "t.tsv"), sep="\t", header=True, quote='"', escape='"')
     assert sorted((r["k"], r["v"], r["n"]) for r in back.collect()) == [("a", "x\ty", "1"), ("b", None, "2")]
+
+
+def test_a_large_fastq_file_is_read_in_pieces(spark, scratch):
+    # made-up records; some quality lines begin like a name
+    want = [(i, f"@read {i}", "ACGT" * (i % 9 + 1), "@III" * (i % 9 + 1)) for i in range(4000)]
+    for name, records in [("a.fastq", want), ("b.fastq", want[:3])]:
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.writelines(f"{name}\n{seq}\n+\n{qual}\n" for _, name, seq, qual in records)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(scratch).rdd.getNumPartitions() > 5
+        found = files.read_fastq_text(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(tuple(r)[1:] for r in found if r.file_name == "a.fastq") == want
+    assert sorted(tuple(r)[1:] for r in found if r.file_name == "b.fastq") == want[:3]
+
+
+def test_reports_and_lookup_from_text_files(spark, scratch):
+    # made-up reports: columns in another order, a missing one, quoted cells
+    with open(os.path.join(scratch, "one.txt"), "w") as fh:
+        fh.write('study_accession\trun_accession\tlibrary_name\treport_line\nP1\tR1\t" a ""b""\tc\nd"\t7\nP1\tR2\t\t8\n')
+    with open(os.path.join(scratch, "two.txt"), "w") as fh:
+        fh.write("report_line\trun_accession\textra\n1\tR3\tx\n")
+    found = {r.run_accession: r for r in runs.read_report_files(spark, scratch, ["extra"]).collect()}
+    assert found["R1"].library_name == ' a "b"\tc\nd' and found["R1"].report_line == 7 and found["R2"].library_name is None
+    assert found["R3"].study_accession is None and found["R3"].extra == "x" and found["R1"].extra is None
+    for name, sep in [("lookup.tsv", "\t"), ("lookup.csv", ",")]:
+        path = os.path.join(scratch, name)
+        with open(path, "w") as fh:
+            fh.write("".join(sep.join(line) + "\n" for line in [("sample_type", "empo_1", "simple_sample_type"), ("soil", "Free", "dirt"), ("soil", "Host", "earth")]))
+        assert [tuple(r) for r in lookup.load_type_lookup(lookup.read_type_lookup(spark, path)).collect()] == [("soil", "earth", "Host", None, None)]
