@@ -165,15 +165,15 @@ class StudyImport:
     # -- templates --------------------------------------------------------
     @cached_property
     def selected(self) -> DataFrame:
-        return val.select_templates(self.accepted, self.enriched, self.rules, self.options.template)
+        return self.keep(val.select_templates(self.accepted, self.enriched, self.rules, self.options.template), "selected")
 
     @cached_property
     def defaults(self) -> DataFrame:
         filled = val.apply_template_defaults(self.selected, self.enriched, self.rules)
         # columns that the import itself sets never take a default
         own = F.explode(F.create_map(F.lit("sample_name"), "sample_name", F.lit("prep_file"), "prep_file")).alias("field", "own")
-        return filled.join(self.accepted.select("run_accession", own), ["run_accession", "field"], "left").select(
-            "run_accession", "field", F.coalesce("own", "value").alias("value"))
+        return self.keep(filled.join(self.accepted.select("run_accession", own), ["run_accession", "field"], "left").select(
+            "run_accession", "field", F.coalesce("own", "value").alias("value")), "defaults")
 
     @cached_property
     def values(self) -> DataFrame:
@@ -181,12 +181,12 @@ class StudyImport:
 
     @cached_property
     def value_findings(self) -> DataFrame:
-        return val.validate_sample_values(self.values, self.rules)
+        return self.keep(val.validate_sample_values(self.values, self.rules), "value_findings")
 
     @cached_property
     def declared_findings(self) -> DataFrame:
         with_template = self.selected.where(F.col("template_file").isNotNull())
-        return val.validate_declared_rules(self.values, with_template, self.rules)
+        return self.keep(val.validate_declared_rules(self.values, with_template, self.rules), "declared_findings")
 
     @cached_property
     def summary(self) -> DataFrame:
