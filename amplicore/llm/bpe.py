@@ -115,7 +115,7 @@ def _words_of(block: int, number: dict[str, int], n_parts: int) -> list[dict]:
     return rows
 
 
-def _numbered(batches, vocabulary: Vocabulary, n_parts: int):
+def _numbered(batches, vocabulary: Vocabulary, n_parts: int, block_words: int):
     """Per text a row with the numbers of its words, and per block what ``_words_of`` gives."""
     block, number, n_words = TaskContext.get().partitionId() << 32, {}, 0
     for batch in batches:
@@ -127,7 +127,7 @@ def _numbered(batches, vocabulary: Vocabulary, n_parts: int):
                     number[word] = len(number)
             rows.append({"block": block, "doc_id": doc_id, "n": len(words), "packed": _packed(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))})
             n_words += len(words)
-            if n_words >= BLOCK_WORDS:
+            if n_words >= block_words:
                 rows += _words_of(block, number, n_parts)
                 block, number, n_words = block + 1, {}, 0
         yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
@@ -187,9 +187,9 @@ def encode_texts(docs: DataFrame, definition: str) -> DataFrame:
     The word table is cut into parts by a checksum of the word, a few per
     partition of ``docs``, so a part keeps its size as the texts grow.
     """
-    vocabulary, n_tasks = Vocabulary(definition), max(2, docs.rdd.getNumPartitions())
+    vocabulary, n_tasks, block_words = Vocabulary(definition), max(2, docs.rdd.getNumPartitions()), BLOCK_WORDS
     blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: _numbered(batches, vocabulary, 4 * n_tasks), "block long, doc_id long, part int, n int, size int, packed binary")
+        lambda batches: _numbered(batches, vocabulary, 4 * n_tasks, block_words), "block long, doc_id long, part int, n int, size int, packed binary")
     blocks = _kept_by_block(blocks, n_tasks)
     answers = blocks.where("part >= 0").select("block", "part", "size", "packed").groupBy("part").applyInArrow(
         lambda part: _encoded(part, definition), "block long, part int, n int, n_ids int, counts binary, ids binary")
