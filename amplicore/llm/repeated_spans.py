@@ -27,6 +27,8 @@ WINDOW, ANCHOR = 100, 20
 STARTS = WINDOW - ANCHOR + 1
 #: Two windows around one anchor that agree also agree in one of these stretches of 80 bytes, given by their start before the anchor.
 STRETCH, BEFORE = 80, (0, 20, 40, 60)
+#: Bytes of the string in a window, the one with the smallest hash, that says where the window is compared. Neighbouring windows mostly share it.
+MEETING = 60
 
 
 def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
@@ -68,7 +70,8 @@ def _anchor_rows(docs: DataFrame, n_ranges: int) -> DataFrame:
                     held.append((gram, around, ids[row + text], (at - offsets[text]).astype(np.int32), *parts))
             if held:
                 gram, around, doc, at, *parts = (np.concatenate(x) for x in zip(*held))
-                yield ta.packed(gram, {"anchor": gram.astype(np.uint32), "around": around, "doc_id": doc, "at": at, **{f"part_{b}": p for b, p in zip(BEFORE, parts)}}, n_ranges)
+                # anchors have the smallest hashes around, nearly all of which fall in the first ranges unless they are mixed again
+                yield ta.packed(ta.mix(gram), {"anchor": gram.astype(np.uint32), "around": around, "doc_id": doc, "at": at, **{f"part_{b}": p for b, p in zip(BEFORE, parts)}}, n_ranges)
 
     return docs.mapInArrow(scan, "part long, anchor binary, around binary, doc_id binary, at binary, " + ", ".join(f"part_{b} binary" for b in BEFORE))
 
@@ -91,12 +94,13 @@ def _judge_anchors(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _window_rows(edges: DataFrame, n_ranges: int) -> DataFrame:
-    """Packed hashes of all windows around the anchors of ``edges(doc_id, text, at)``; repeats within a task are sent as such."""
+    """Packed hashes of all windows around the anchors of ``edges(doc_id, text, at)``; equal windows share a ``part``."""
     def scan(batches):
         for batch in batches:
             ids, places, held = batch.column("doc_id").to_numpy(), batch.column("at"), []
             for row, data, offsets in ta.chunks(batch.column("text")):
-                hashes = ta.SliceHashes(data)
+                hashes, each = ta.SliceHashes(data), np.arange(len(data) - MEETING + 1)
+                meeting = _slide(hashes(each, each + MEETING), WINDOW - MEETING + 1, np.minimum)
                 for i in range(len(offsets) - 1):
                     size = int(offsets[i + 1] - offsets[i])
                     wanted = np.zeros(size + 1, np.int32)
@@ -104,10 +108,10 @@ def _window_rows(edges: DataFrame, n_ranges: int) -> DataFrame:
                     np.add.at(wanted, np.maximum(at - STARTS + 1, 0), 1)
                     np.add.at(wanted, at + 1, -1)
                     start = np.flatnonzero(np.cumsum(wanted)[:max(0, size - WINDOW + 1)] > 0)
-                    held.append((hashes(offsets[i] + start, offsets[i] + start + WINDOW), np.full(len(start), ids[row + i]), start.astype(np.int32)))
+                    held.append((meeting[offsets[i] + start], hashes(offsets[i] + start, offsets[i] + start + WINDOW), np.full(len(start), ids[row + i]), start.astype(np.int32)))
             if held:
-                key, doc, start = (np.concatenate(x) for x in zip(*held))
-                yield ta.packed(key, {"key": key, "doc_id": doc, "at": start}, n_ranges)
+                meeting, key, doc, start = (np.concatenate(x) for x in zip(*held))
+                yield ta.packed(ta.mix(meeting), {"key": key, "doc_id": doc, "at": start}, n_ranges)
 
     return edges.mapInArrow(scan, "part long, key binary, doc_id binary, at binary")
 
