@@ -205,6 +205,15 @@ def test_pseudo_q2_matches_dense_computation(spark):
     assert got["q2"] == pytest.approx(1 - model_mae / null_mae)
 
 
+def _gathered(df):
+    return "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_joins_leave_cells_on_the_executors(spark, sf_small):
+    cells, people = features.cells(spark, sf_small), mdl.t1d_samples(features.metadata(spark, sf_small))
+    assert not _gathered(cells.join(people, ["table_id", "sample_id"]))
+
+
 def test_roc_and_confusion(spark):
     rows = [("T", 0, "a", "x", {"x": 0.9, "y": 0.1}), ("T", 0, "b", "x", {"x": 0.6, "y": 0.4}),
             ("T", 0, "c", "y", {"x": 0.6, "y": 0.4}), ("T", 0, "d", "y", {"x": 0.2, "y": 0.8}),
