@@ -212,6 +212,9 @@ def _gathered(df):
 def test_joins_leave_cells_on_the_executors(spark, sf_small):
     cells, people = features.cells(spark, sf_small), mdl.t1d_samples(features.metadata(spark, sf_small))
     assert not _gathered(cells.join(people, ["table_id", "sample_id"]))
+    comparisons = mdl.factor_comparisons(features.metadata(spark, sf_small), {"diet": F.col("diet_composition")})
+    comparisons = spark.createDataFrame(comparisons.collect(), comparisons.schema)
+    assert not _gathered(cells.join(comparisons, ["table_id", "sample_id"]))
 
 
 def test_roc_and_confusion(spark):
