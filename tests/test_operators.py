@@ -215,6 +215,7 @@ def test_joins_leave_cells_on_the_executors(spark, sf_small):
     comparisons = mdl.factor_comparisons(features.metadata(spark, sf_small), {"diet": F.col("diet_composition")})
     comparisons = spark.createDataFrame(comparisons.collect(), comparisons.schema)
     assert not _gathered(cells.join(comparisons, ["table_id", "sample_id"]))
+    assert not _gathered(feat.rekey_samples(cells))
 
 
 def test_roc_and_confusion(spark):
