@@ -6,11 +6,13 @@ import json
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from amplicore.operators import forest
 from amplicore.operators import importer as imp
 from amplicore.operators import models as mdl
+from amplicore.operators import small_forest
 from amplicore.operators.features import feature_index, stratified_folds
 from amplicore.operators.small_forest import SparseCounts, grow_forest, predict_forest
 from amplicore.plans import biblio, features, importer, reads
@@ -121,3 +123,21 @@ def test_sample_runs_exact_and_seeded(spark, sf_small):
     assert sorted(r["run_accession"] for r in again) == sorted(r["run_accession"] for r in drawn)
     other = imp.sample_runs(runs, 5, seed=8).collect()
     assert sorted(r["run_accession"] for r in other) != sorted(r["run_accession"] for r in drawn)
+
+
+def test_trees_of_a_forest_grow_together(monkeypatch):
+    # made-up counts; every split of a tree must be the best one of its feature
+    rng = np.random.default_rng(4)
+    table, labels, calls = rng.integers(0, 4, (60, 1)).astype(float), rng.integers(0, 3, 60), []
+    search = small_forest._best_splits
+    monkeypatch.setattr(small_forest, "_best_splits", lambda *a: calls.append(1) or search(*a))
+    counts = SparseCounts([np.flatnonzero(r) for r in table], [r[r > 0] for r in table], 1)
+    trees, _ = grow_forest(counts, labels, 3, 40, 7, 30)
+    assert len(trees) == 40 and len(calls) <= 4
+    rng = np.random.default_rng(7)
+    for feature, threshold, left, right, share in trees:
+        drawn = np.bincount(rng.integers(0, 60, 60), minlength=60)
+        held = lambda rows: np.bincount(labels, drawn * rows, 3)
+        loss = lambda cut: sum(h.sum() - (h ** 2).sum() / h.sum() for h in (held(table[:, 0] <= cut), held(table[:, 0] > cut)))
+        assert feature[0] == 0 and loss(threshold[0]) == pytest.approx(min(loss(c) for c in (0.5, 1.5, 2.5)))
+        assert np.allclose(share[left[0]], held(table[:, 0] <= threshold[0]) / held(table[:, 0] <= threshold[0]).sum())
