@@ -5,6 +5,8 @@ blocks; a block asks for the counts of its distinct words only, so a frequent
 word costs one entry per block. The network predicts a word's class and then
 the word within the class; words beyond its vocabulary share one entry, from
 which their counts take over. Its state is carried along the whole document.
+The network learns from all training documents: tasks train copies of it on
+their own documents, and the copies are averaged a few times on the way.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +26,12 @@ from amplicore.sources.tables import read_table
 
 #: Classes and words per class of the network's vocabulary; its first entry stands for all other words.
 CLASSES, CLASS_WORDS = 32, 32
-#: Units of state and embedding; training documents and tokens the network is fitted on at most (counts use all).
-UNITS, FIT_DOCUMENTS, FIT_TOKENS = 16, 3000, 400_000
+#: Units of state and embedding.
+UNITS = 16
+#: Parts of the training documents, after each of which the tasks' networks are averaged; groups that add up the networks.
+TURNS, SUMS = 3, 16
+#: Sequences that a task trains on side by side at most, and the steps it takes at least if there are enough tokens.
+FIT_STREAMS, FIT_STEPS = 256, 64
 #: Documents scored side by side, and tokens between outputs (and of truncated backpropagation).
 STREAMS, STEPS = 1024, 24
 FOLDS, HELD_OUT = 5, 1
@@ -98,19 +106,21 @@ class GatedNetwork:
         return out, back
 
     def fit(self, ids: np.ndarray, streams: int = 64, rate: float = 0.004) -> None:
-        """Train on one long token sequence, cut into streams, by truncated backpropagation."""
-        length, h = (len(ids) - 1) // streams, UNITS
-        x, y = ids[:streams * length].reshape(streams, length), ids[1:streams * length + 1].reshape(streams, length)
+        """Train on one long token sequence, cut into streams, by truncated backpropagation; every token counts."""
+        length, h = -(-(len(ids) - 1) // streams), UNITS
+        inside = (np.arange(streams * length) < len(ids) - 1).reshape(streams, length)
+        ids = np.append(ids, np.zeros(streams * length + 1 - len(ids), ids.dtype))
+        x, y = ids[:-1].reshape(streams, length), ids[1:].reshape(streams, length)
         state, moments, step = np.zeros((streams, h), np.float32), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.p.items()}, 0
-        for t in range(0, length - STEPS + 1, STEPS):
-            ids_in = x[:, t:t + STEPS]
+        for t in range(0, length, STEPS):
+            ids_in, real = x[:, t:t + STEPS], inside[:, t:t + STEPS]
             trail, last = self.steps(ids_in, state)
             after = np.stack([s[0] for s in trail[1:]] + [last], 1)
             g = {k: np.zeros_like(v) for k, v in self.p.items()}
-            _, back = self.log_probabilities(after.reshape(-1, h), y[:, t:t + STEPS].ravel(), g)
-            back, carried = back.reshape(streams, -1, h), 0
-            dx = np.zeros((streams, STEPS, 3 * h), np.float32)
-            for k in range(STEPS - 1, -1, -1):
+            back, carried = np.zeros_like(after), 0
+            back[real] = self.log_probabilities(after[real], y[:, t:t + STEPS][real], g)[1]
+            dx = np.zeros((*ids_in.shape, 3 * h), np.float32)
+            for k in range(len(trail) - 1, -1, -1):
                 before, gates, new, a = trail[k]
                 d, r, u = back[:, k] + carried, gates[:, :h], gates[:, h:]
                 dn = d * u * (1 - new * new)
@@ -130,6 +140,13 @@ class GatedNetwork:
                 s += 0.01 * (grad * grad - s)
                 self.p[k] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
 
+    def weights(self) -> np.ndarray:
+        return np.concatenate([v.ravel() for v in self.p.values()])
+
+    def set_weights(self, weights: np.ndarray) -> None:
+        ends = np.cumsum([v.size for v in self.p.values()])
+        self.p = {k: w.reshape(v.shape).astype(np.float32) for (k, v), w in zip(self.p.items(), np.split(weights, ends[:-1]))}
+
     def score(self, ids: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
         """Natural log probability of every whole document; each begins after an end token."""
         sizes, out = np.diff(starts), np.zeros(len(starts) - 1)
@@ -176,6 +193,34 @@ def _counts(docs: DataFrame, n_ranges: int) -> DataFrame:
             .groupBy("part").applyInArrow(answer, "block long, part long, n binary, keys binary, tokens long, words long"))
 
 
+def _learn(network: GatedNetwork, docs: DataFrame, known) -> None:
+    """Train ``network`` on every text of ``docs``; ``known`` gives the numbers of hashed words.
+
+    In each turn the tasks train copies of the network on another part of the
+    documents. The copies are averaged by the tokens they have seen.
+    """
+    def train(batches):
+        ids = [known(tokens(b.column("text"))[0]).astype(np.int16) for b in batches]
+        ids = np.concatenate([known(np.array([END])).astype(np.int16), *ids])
+        if len(ids) > 1:
+            network.fit(ids, min(max(len(ids) // (FIT_STEPS * STEPS), 1), FIT_STREAMS), 0.008)
+            task = TaskContext.get().partitionId()
+            yield pa.RecordBatch.from_pydict({"part": [task % SUMS], "task": [task], "tokens": [len(ids) - 1], "weights": [network.weights().tobytes()]})
+
+    def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("task")
+        total = sum(n * np.frombuffer(w, np.float32).astype(np.float64) for n, w in zip(pdf["tokens"], pdf["weights"]))
+        return pd.DataFrame({"part": pdf["part"].iloc[:1], "tokens": [pdf["tokens"].sum()], "weights": [total.tobytes()]})
+
+    turn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(TURNS))
+    for k in range(TURNS):
+        sums = (docs.where(turn == k).select("text").mapInArrow(train, "part long, task long, tokens long, weights binary")
+                .groupBy("part").applyInPandas(add_up, "part long, tokens long, weights binary").collect())
+        if sums:
+            sums.sort(key=lambda r: r["part"])
+            network.set_weights(sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Return (doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) for ``docs(doc_id, text)``.
 
@@ -209,12 +254,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     rest = train_tokens - int(often.sum())
     network = GatedNetwork(np.concatenate(([rest], often, np.zeros(CLASSES * CLASS_WORDS - 1 - len(often)))))
     is_training = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(FOLDS)) != HELD_OUT
-    # written first, so that the driver gets the chosen rows only and not those that every task proposes
-    chosen = materialize(docs.where(is_training).select("doc_id").orderBy(F.xxhash64("doc_id")).limit(FIT_DOCUMENTS), folder, "chosen")
-    sample = docs.join(chosen, "doc_id").orderBy("doc_id").select("text").collect()
-    fitted = known(tokens(pa.array([r["text"] for r in sample], pa.string()))[0][:FIT_TOKENS])
-    if len(fitted) > 64 * STEPS:
-        network.fit(fitted)
+    _learn(network, docs.where(is_training), known)
     end, log_rest = int(known(np.array([END]))[0]), np.log(rest + 0.5 * (n_words - len(words)) + 0.5)
 
     def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
